@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanfit.functions.columns import nan_as_null
+from cleanfit.session import ensure_checkpoint_dir
 
 _G = "_qgroup"
 BROADCAST_ROWS = 200_000
@@ -58,6 +59,7 @@ def exact_quantiles(
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     if len(names) != len(probs):
         raise ValueError("one name per probability")
+    ensure_checkpoint_dir(df.sparkSession)
     groups = list(group_cols) if group_cols else [_G]
     src = df if group_cols else df.withColumn(_G, F.lit(0))
     base = src.select(*groups, nan_as_null(F.col(value_col).cast("double")).alias("_v"))
@@ -102,8 +104,9 @@ def exact_quantiles(
         counted = _count_pass(base, narrowed, groups, grid_pcts, accuracy, n_active)
         counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
         _check_coverage(counted)
-        new_tg = done.unionByName(counted).persist(StorageLevel.MEMORY_AND_DISK)
-        new_tg.count()
+        # the bracket table is small; a reliable checkpoint keeps its plan from
+        # growing with every pass
+        new_tg = done.unionByName(counted).checkpoint(eager=True)
         tg.unpersist()
         counted.unpersist()
         tg = new_tg
