@@ -156,22 +156,46 @@ def distinct_counts(df: DataFrame, table_name: str, approx_rsd: float | None = N
 
     Exact counts use one aggregation; Spark expands it once per column and
     deduplicates each (column, value) map-side before the shuffle. With
-    ``approx_rsd`` a HyperLogLog++ sketch per column is used instead.
+    ``approx_rsd`` each column gets a HyperLogLog++ sketch instead: values are
+    unpivoted to (column, 64-bit hash) so that every sketch is its own group row
+    rather than one very wide aggregation buffer.
     """
     cols = df.columns
-    vals = {c: nan_as_null(F.col(c)) if is_fractional(df.schema[c].dataType) else F.col(c) for c in cols}
-    aggs = []
-    for i, c in enumerate(cols):
-        d = F.approx_count_distinct(vals[c], approx_rsd) if approx_rsd else F.count_distinct(vals[c])
-        aggs += [d.alias(f"d{i}"), F.count(F.when(vals[c].isNull(), 1)).alias(f"z{i}")]
-    row = df.agg(*aggs)
-    items = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("n_distinct"), F.col(f"z{i}").cast("long").alias("n_null"))
-        for i, c in enumerate(cols)
-    ]
-    return row.select(F.explode(F.array(*items)).alias("_e")).select(
-        F.lit(table_name).alias("table_name"), "_e.column_name", "_e.n_distinct", "_e.n_null"
+
+    def value(c: str) -> Column:
+        if is_fractional(df.schema[c].dataType):
+            # NaN counts as NULL; -0.0 + 0.0 is 0.0, so both zeros are one value
+            return nan_as_null(F.col(c)) + F.lit(0.0)
+        return F.col(c)
+
+    nulls = df.agg(*[F.count(F.when(value(c).isNull(), 1)).alias(f"z{i}") for i, c in enumerate(cols)])
+    null_rows = nulls.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"z{i}").cast("long").alias("n_null")) for i, c in enumerate(cols)])
+        ).alias("_e")
+    ).select("_e.*")
+    if approx_rsd is None:
+        d = df.agg(*[F.count_distinct(value(c)).alias(f"d{i}") for i, c in enumerate(cols)])
+        dist = d.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("n_distinct")) for i, c in enumerate(cols)])
+            ).alias("_e")
+        ).select("_e.*")
+    else:
+        items = [
+            F.struct(F.lit(c).alias("column_name"), F.when(value(c).isNotNull(), F.xxhash64(value(c))).alias("h"))
+            for c in cols
+        ]
+        long = df.select(F.explode(F.array(*items)).alias("_e")).select("_e.*")
+        dist = long.groupBy("column_name").agg(F.approx_count_distinct("h", approx_rsd).cast("long").alias("n_distinct"))
+    order = {c: i for i, c in enumerate(cols)}
+    out = null_rows.join(dist, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
+        "n_null",
     )
+    return out.withColumn("_o", F.element_at(F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))]), F.col("column_name"))).orderBy("_o").drop("_o")
 
 
 def feature_roles(

@@ -443,3 +443,85 @@ def snapshot_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and clean, export the CSV snapshot and read it back with line numbers."""
     stored_clean(spark, data_dir)
     return read_snapshot(spark, take_snapshot(spark, data_dir))
+
+
+# ---------------------------------------------------------------- listing feature matrices
+
+
+def _roles_of(df: DataFrame, candidate_types: str) -> dict[str, list[str]]:
+    roles = {r.column_name: r.role for r in feature_roles(df, PRICE, candidate_types).collect()}
+    out: dict[str, list[str]] = {"binary": [], "categorical": [], "numeric": []}
+    for c in df.columns:
+        if roles.get(c) in out:
+            out[roles[c]].append(c)
+    return out
+
+
+def price_feature_matrix(clean_df: DataFrame) -> DataFrame:
+    """Long (id, position, feature, value): binary integers unchanged, other
+    integers and doubles standardised over all rows, in that group order."""
+    from cleanfit.operators import features as FT
+
+    roles = _roles_of(clean_df.drop("id"), "integer")
+    scaled_cols = roles["categorical"] + roles["numeric"]
+    stats = FT.fit_standard_scaler(clean_df, scaled_cols)
+    parts = [FT.passthrough_long(clean_df, "id", roles["binary"]), FT.scaled_long(clean_df, "id", stats)]
+    return FT.positioned(parts, "id", roles["binary"] + scaled_cols)
+
+
+def prepare_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price model's feature matrix over the stored clean listings."""
+    return price_feature_matrix(stored_clean(spark, data_dir))
+
+
+def notebook_b_feature_matrix(clean_df: DataFrame) -> DataFrame:
+    """Long (id, position, feature, value): two-valued integers dropped, other
+    integers ordered-target-encoded on price in id order, doubles scaled."""
+    from cleanfit.operators import features as FT
+
+    roles = _roles_of(clean_df.drop("id"), "integer")
+    stats = FT.fit_standard_scaler(clean_df, roles["numeric"])
+    parts = [
+        FT.ordered_target_encoding(clean_df, "id", roles["categorical"], PRICE),
+        FT.scaled_long(clean_df, "id", stats),
+    ]
+    return FT.positioned(parts, "id", roles["categorical"] + roles["numeric"])
+
+
+def listing_features_notebook_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second notebook's listing features over the stored clean listings."""
+    return notebook_b_feature_matrix(stored_clean(spark, data_dir))
+
+
+def notebook_a_feature_matrix(rows: DataFrame) -> DataFrame:
+    """Long (flat_id, position, feature, value): two-valued boolean and integer
+    columns one-hot encoded, other integers ordered-target-encoded on price in
+    flat_id order, doubles scaled."""
+    from cleanfit.functions.columns import is_boolean, is_fractional, is_integral
+    from cleanfit.operators import features as FT
+
+    feats = rows.drop(KEY)
+    counts = {r.column_name: r.n_distinct for r in distinct_counts(feats, "t").collect()}
+    binary, cats, nums = [], [], []
+    for f in feats.schema.fields:
+        if f.name == PRICE:
+            continue
+        if is_boolean(f.dataType) or is_integral(f.dataType):
+            (binary if counts[f.name] == 2 else cats).append(f.name)
+        elif is_fractional(f.dataType):
+            nums.append(f.name)
+    one_hot = FT.fit_one_hot(rows, binary)
+    stats = FT.fit_standard_scaler(rows, nums)
+    order = [n for n, _, _ in FT.one_hot_features(one_hot)] + cats + nums
+    parts = [
+        FT.one_hot_long(rows, KEY, one_hot),
+        FT.ordered_target_encoding(rows, KEY, cats, PRICE),
+        FT.scaled_long(rows, KEY, stats),
+    ]
+    return FT.positioned(parts, KEY, order)
+
+
+def listing_features_notebook_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first notebook's listing features over its cleaning recipe's rows."""
+    rows = clean_steps(stored_wide(spark, data_dir), NOTEBOOK_A).result
+    return notebook_a_feature_matrix(rows)
