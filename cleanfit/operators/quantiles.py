@@ -66,12 +66,22 @@ def exact_quantiles(
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     grid_pcts = [i / grid for i in range(grid + 1)]
 
-    # pass 1: counts and a grid over the whole range
+    # pass 1: counts and distinct estimates; a sketch grid over the whole range
+    # only for the groups with too many distinct values to select exactly
     first = base.groupBy(*groups).agg(
-        F.count("_v").alias("_n"),
-        F.approx_count_distinct("_v").alias("_dist"),
-        F.percentile_approx("_v", grid_pcts, accuracy).alias("_grid"),
-    )
+        F.count("_v").alias("_n"), F.approx_count_distinct("_v").alias("_dist")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    wide_groups = first.where(F.col("_dist") > max_bracket).select(*groups)
+    n_wide = wide_groups.count()
+    if n_wide:
+        grids = (
+            base.join(_maybe_broadcast(wide_groups, n_wide), groups)
+            .groupBy(*groups)
+            .agg(F.percentile_approx("_v", grid_pcts, accuracy).alias("_grid"))
+        )
+        first = first.join(grids, groups, "left")
+    else:
+        first = first.withColumn("_grid", F.lit(None).cast("array<double>"))
     pid_rows = F.array(
         *[F.struct(F.lit(i).alias("_pid"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]
     )
@@ -114,6 +124,46 @@ def exact_quantiles(
         raise RuntimeError("exact_quantiles did not converge; raise max_bracket or max_passes")
 
     n_targets = tg.count()
+    exact = _select_in_brackets(base, tg, groups, keep, len(probs), n_targets)
+    out = meta.join(exact, groups, "left").select(
+        *groups, F.col("_n").alias("n"), *[F.col(f"_q{i}").alias(nm) for i, nm in enumerate(names)]
+    )
+    if not group_cols:
+        out = out.drop(_G)
+    return out
+
+
+def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets) -> DataFrame:
+    """Exact order statistics inside the final brackets.
+
+    Values are grouped with their counts and a running count within each group
+    (and bracket) locates each rank. When no bracket was narrowed, every value is
+    counted once per group and all ranks are read in one aggregation; otherwise
+    each value is counted once per bracket holding it.
+    """
+    narrowed = tg.where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull()).limit(1).count() > 0
+    if not narrowed:
+        per_group = tg.groupBy(*groups).agg(
+            *[F.max(F.when(F.col("_pid") == i, F.col(c))).alias(f"{c}{i}") for i in range(n_probs) for c in ("_r1", "_r2", "_w")]
+        )
+        vals = base.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        vals = vals.withColumn("_cum", F.sum("_c").over(w))
+        vals = vals.join(_maybe_broadcast(per_group, n_targets), groups)
+
+        def at(r):
+            return (F.col("_cum") >= F.col(r)) & (F.col("_cum") - F.col("_c") < F.col(r))
+
+        picked = vals.groupBy(*groups).agg(
+            *[F.max(F.when(at(f"_r1{i}"), F.col("_v"))).alias(f"_a{i}") for i in range(n_probs)],
+            *[F.max(F.when(at(f"_r2{i}"), F.col("_v"))).alias(f"_b{i}") for i in range(n_probs)],
+            *[F.first(f"_w{i}").alias(f"_w{i}") for i in range(n_probs)],
+        )
+        return picked.select(
+            *groups,
+            *[(F.col(f"_a{i}") + F.col(f"_w{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(f"_q{i}") for i in range(n_probs)],
+        )
+
     brackets = tg.select(*keep, "_lo", "_hi", "_below")
     joined = base.join(_maybe_broadcast(brackets, n_targets), groups)
     inside = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (
@@ -142,15 +192,9 @@ def exact_quantiles(
         F.first("_w").alias("_w"),
     )
     picked = picked.withColumn("_q", F.col("_v1") + F.col("_w") * (F.col("_v2") - F.col("_v1")))
-    wide = picked.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_pid") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)]
-    )
-    out = meta.join(wide, groups, "left").select(
-        *groups, F.col("_n").alias("n"), *[F.col(nm) for nm in names]
+    return picked.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("_pid") == i, F.col("_q"))).alias(f"_q{i}") for i in range(n_probs)]
     )
-    if not group_cols:
-        out = out.drop(_G)
-    return out
 
 
 def _narrow(active: DataFrame, grid: int) -> DataFrame:
