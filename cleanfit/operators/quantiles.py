@@ -38,6 +38,13 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def _join_groups(left: DataFrame, right: DataFrame, groups: list[str], how: str = "inner") -> DataFrame:
+    """Join on the group columns with NULL equal to NULL (a NULL group is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in groups else F.col(c) for c in right.columns])
+    cond = [left[g].eqNullSafe(renamed[f"_r_{g}"]) for g in groups]
+    return left.join(renamed, cond, how).drop(*[f"_r_{g}" for g in groups])
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
@@ -75,11 +82,11 @@ def exact_quantiles(
     n_wide = wide_groups.count()
     if n_wide:
         grids = (
-            base.join(_maybe_broadcast(wide_groups, n_wide), groups)
+            _join_groups(base, _maybe_broadcast(wide_groups, n_wide), groups)
             .groupBy(*groups)
             .agg(F.percentile_approx("_v", grid_pcts, accuracy).alias("_grid"))
         )
-        first = first.join(grids, groups, "left")
+        first = _join_groups(first, grids, groups, "left")
     else:
         first = first.withColumn("_grid", F.lit(None).cast("array<double>"))
     pid_rows = F.array(
@@ -125,7 +132,7 @@ def exact_quantiles(
 
     n_targets = tg.count()
     exact = _select_in_brackets(base, tg, groups, keep, len(probs), n_targets)
-    out = meta.join(exact, groups, "left").select(
+    out = _join_groups(meta, exact, groups, "left").select(
         *groups, F.col("_n").alias("n"), *[F.col(f"_q{i}").alias(nm) for i, nm in enumerate(names)]
     )
     if not group_cols:
@@ -149,7 +156,7 @@ def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets) -> DataFrame
         vals = base.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
         w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
         vals = vals.withColumn("_cum", F.sum("_c").over(w))
-        vals = vals.join(_maybe_broadcast(per_group, n_targets), groups)
+        vals = _join_groups(vals, _maybe_broadcast(per_group, n_targets), groups)
 
         def at(r):
             return (F.col("_cum") >= F.col(r)) & (F.col("_cum") - F.col("_c") < F.col(r))
@@ -165,7 +172,7 @@ def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets) -> DataFrame
         )
 
     brackets = tg.select(*keep, "_lo", "_hi", "_below")
-    joined = base.join(_maybe_broadcast(brackets, n_targets), groups)
+    joined = _join_groups(base, _maybe_broadcast(brackets, n_targets), groups)
     inside = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (
         F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
     )
@@ -210,7 +217,7 @@ def _narrow(active: DataFrame, grid: int) -> DataFrame:
 
 
 def _count_pass(base, brackets, groups, grid_pcts, accuracy, n_rows) -> DataFrame:
-    joined = base.join(_maybe_broadcast(brackets, n_rows), groups)
+    joined = _join_groups(base, _maybe_broadcast(brackets, n_rows), groups)
     inside = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (
         F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
     )

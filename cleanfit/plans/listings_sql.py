@@ -20,20 +20,26 @@ def _nan(expr: str) -> str:
     return f"CASE WHEN isnan({expr}) OR lower(CAST({expr} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {expr} END"
 
 
-WIDE_CTE = f"""wide AS (
+def _wide_cte(src: str = "flats") -> str:
+    return f"""wide AS (
   SELECT f.id AS flat_id, f.floor, f.is_apartment AS apartment,
          {_nan('f.kitchen_area')} AS kitchen_area, {_nan('f.living_area')} AS living_area,
          f.rooms, f.studio, {_nan('f.total_area')} AS total_area, f.price,
          f.building_id AS build_id, b.build_year, b.building_type_int AS build_type,
          {_nan('b.latitude')} AS latitude, {_nan('b.longitude')} AS longitude,
          {_nan('b.ceiling_height')} AS ceiling_height, b.flats_count, b.floors_total, b.has_elevator
-  FROM flats f JOIN buildings b ON f.building_id = b.id
+  FROM {src} f JOIN buildings b ON f.building_id = b.id
 )"""
 
+
+WIDE_CTE = _wide_cte()
+
 BUILD_WIDE_LISTINGS = f"WITH {WIDE_CTE} SELECT * FROM wide"
 
 
-def _recipe_ctes(drop: list[str], dedup: str, low: int | None, high: int | None) -> tuple[str, list[str], list[str]]:
+def _recipe_ctes(
+    drop: list[str], dedup: str, low: int | None, high: int | None, prefix: str | None = None
+) -> tuple[str, list[str], list[str]]:
     cols = [c for c in _WIDE_COLS if c not in drop]
     checked = [c for c in cols if c not in _FLAGS]
     group = ", ".join(cols)
@@ -50,7 +56,8 @@ def _recipe_ctes(drop: list[str], dedup: str, low: int | None, high: int | None)
         f"({c}_q1 IS NULL OR p.{c} BETWEEN {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) AND {c}_q3 + 1.5 * ({c}_q3 - {c}_q1))"
         for c in checked
     )
-    ctes = f"""WITH {WIDE_CTE},
+    head = prefix if prefix is not None else f"WITH {WIDE_CTE}"
+    ctes = f"""{head},
 dedup AS (SELECT min(flat_id) AS flat_id, {group} FROM wide GROUP BY {group}{having}),
 priced AS (SELECT * FROM dedup WHERE {' AND '.join(bounds)}),
 fences AS (SELECT {fences} FROM priced),
@@ -183,3 +190,157 @@ latest AS (
 SELECT f.* FROM flats f WHERE f.id NOT IN (SELECT flat_id FROM latest)
 UNION ALL
 SELECT flat_id AS id, {_CHANGE_PAYLOAD} FROM latest WHERE op <> 'delete'"""
+
+_UPSERT_BODY = f"""ch AS (SELECT DISTINCT * FROM flat_changes),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY flat_id ORDER BY changed_at DESC, change_id DESC) AS rn FROM ch
+  ) WHERE rn = 1
+),
+merged AS (
+  SELECT f.* FROM flats f WHERE f.id NOT IN (SELECT flat_id FROM latest)
+  UNION ALL SELECT flat_id AS id, {_CHANGE_PAYLOAD} FROM latest WHERE op <> 'delete'
+)"""
+
+_REFRESH, _, _ = _recipe_ctes(["build_id"], "first", 99999, None, prefix=f"WITH {_UPSERT_BODY}, {_wide_cte('merged')}")
+
+REFRESH_CLEAN_LISTINGS = (
+    _REFRESH + f" SELECT CAST(row_number() OVER (ORDER BY flat_id) AS BIGINT) AS id, {_as_int(_LIVE_COLS, True)} FROM kept"
+)
+
+_CLEAN_COLS = ", ".join(_LIVE_COLS)
+
+LOAD_CLEAN_LISTINGS_UPSERT = f"""WITH stored AS ({CLEAN_LISTINGS}), new AS ({REFRESH_CLEAN_LISTINGS})
+SELECT * FROM new UNION ALL SELECT * FROM stored WHERE id NOT IN (SELECT id FROM new)"""
+
+SNAPSHOT_CLEAN_LISTINGS = f"SELECT id AS line, {_CLEAN_COLS} FROM ({CLEAN_LISTINGS})"
+
+_WIDE_OUT = (
+    "flat_id, floor, apartment, kitchen_area, living_area, rooms, studio, total_area, price, build_id, "
+    "build_year, build_type, latitude, longitude, ceiling_height, flats_count, floors_total, has_elevator"
+)
+
+APPEND_NEW_LISTINGS = f"""WITH {WIDE_CTE},
+ins AS (SELECT DISTINCT flat_id AS id, {_CHANGE_PAYLOAD} FROM (SELECT DISTINCT * FROM flat_changes) WHERE op = 'insert'),
+{_wide_cte('ins').replace('wide AS', 'new_wide AS', 1)}
+SELECT {_WIDE_OUT} FROM wide UNION ALL SELECT {_WIDE_OUT} FROM new_wide"""
+
+CHANGE_FEED_DEDUP = """SELECT change_id, flat_id, op, timezone('UTC', changed_at) AS changed_at,
+       timezone('UTC', ingested_at) AS ingested_at, building_id, floor, is_apartment, kitchen_area,
+       living_area, rooms, studio, total_area, price
+FROM (SELECT DISTINCT * FROM flat_changes)"""
+
+LATE_CHANGE_QUARANTINE = """SELECT change_id, flat_id, timezone('UTC', changed_at) AS changed_at,
+       timezone('UTC', ingested_at) AS ingested_at,
+       (epoch_us(ingested_at) - epoch_us(changed_at)) / 1000000.0 AS delay_seconds
+FROM (SELECT DISTINCT * FROM flat_changes)
+WHERE (epoch_us(ingested_at) - epoch_us(changed_at)) / 1000000.0 > 86400"""
+
+_STREAM_FENCES = " AND ".join(
+    f"({c}_q1 IS NULL OR n.{c} BETWEEN {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) AND {c}_q3 + 1.5 * ({c}_q3 - {c}_q1))"
+    for c in _LIVE_CHECKED
+)
+
+STREAM_CLEAN_NEW_LISTINGS = _LIVE + f""",
+ins AS (SELECT DISTINCT flat_id AS id, {_CHANGE_PAYLOAD} FROM (SELECT DISTINCT * FROM flat_changes) WHERE op = 'insert'),
+{_wide_cte('ins').replace('wide AS', 'new_wide AS', 1)}
+SELECT n.flat_id, {', '.join(('CAST(n.' + c + ' AS INTEGER) AS ' + c) if c in _FLAGS else 'n.' + c for c in _LIVE_COLS)}
+FROM new_wide n, fences WHERE n.price > 99999 AND {_STREAM_FENCES}"""
+
+IQR_FENCES_BY_BUILDING_TYPE = _LIVE + """,
+q AS (
+  SELECT build_type, CAST(count(*) AS BIGINT) AS n, quantile_cont(price, 0.25) AS q1,
+         quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3
+  FROM priced GROUP BY build_type
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT f.build_type, f.n, f.q1, f.median, f.q3, f.lower_fence, f.upper_fence,
+       CAST((SELECT count(*) FROM priced p WHERE p.build_type IS NOT DISTINCT FROM f.build_type
+              AND (p.price < f.lower_fence OR p.price > f.upper_fence)) AS BIGINT) AS n_outside
+FROM f"""
+
+OUTLIER_REASONS = _LIVE + " " + " UNION ALL ".join(
+    f"""SELECT p.flat_id, '{c}' AS column_name,
+       CASE WHEN p.{c} IS NULL THEN 'null'
+            WHEN p.{c} < {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) THEN 'below' ELSE 'above' END AS reason,
+       CAST(p.{c} AS DOUBLE) AS value
+FROM priced p, fences
+WHERE {c}_q1 IS NOT NULL AND (p.{c} IS NULL OR p.{c} < {c}_q1 - 1.5 * ({c}_q3 - {c}_q1)
+                              OR p.{c} > {c}_q3 + 1.5 * ({c}_q3 - {c}_q1))"""
+    for c in _LIVE_CHECKED
+)
+
+
+def _edge(i: str) -> str:
+    return f"CASE WHEN ({i}) >= b THEN hi ELSE ({i}) * ((hi - lo) / b) + lo END"
+
+
+def _bin_sql(v: str) -> str:
+    g0 = f"least(CAST(trunc(({v} - lo) * (b / (hi - lo))) AS BIGINT), b - 1)"
+    g1 = f"CASE WHEN {v} < {_edge(g0)} THEN {g0} - 1 ELSE {g0} END"
+    g2 = f"CASE WHEN {v} >= {_edge('(' + g1 + ') + 1')} AND ({g1}) <> b - 1 THEN ({g1}) + 1 ELSE ({g1}) END"
+    return f"CASE WHEN hi = lo THEN 0 ELSE {g2} END"
+
+
+PRICE_HISTOGRAM_BY_ROOMS = f"""WITH clean AS ({CLEAN_LISTINGS}),
+vals AS (SELECT rooms, CAST(price AS DOUBLE) AS v FROM clean WHERE price IS NOT NULL),
+stats AS (SELECT rooms, min(v) AS lo, max(v) AS hi, CASE WHEN min(v) = max(v) THEN 1 ELSE 10 END AS b FROM vals GROUP BY rooms),
+binned AS (SELECT s.rooms, {_bin_sql('x.v')} AS bin FROM vals x JOIN stats s ON x.rooms IS NOT DISTINCT FROM s.rooms),
+counts AS (SELECT rooms, bin, count(*) AS n FROM binned GROUP BY rooms, bin),
+bins AS (SELECT s.*, t.i FROM stats s, range(10) t(i) WHERE t.i < s.b)
+SELECT bins.rooms, CAST(bins.i AS INTEGER) AS bin, {_edge('bins.i')} AS low, {_edge('bins.i + 1')} AS high,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM bins LEFT JOIN counts c ON bins.rooms IS NOT DISTINCT FROM c.rooms AND bins.i = c.bin"""
+
+PRICE_HISTOGRAM = f"""WITH clean AS ({CLEAN_LISTINGS}),
+vals AS (SELECT CAST(price AS DOUBLE) AS v FROM clean WHERE price IS NOT NULL),
+st AS (
+  SELECT count(*) AS n, min(v) AS lo, max(v) AS hi,
+         quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM vals
+),
+w AS (
+  SELECT *, (hi - lo) / (log2(n) + 1.0) AS sturges, 2.0 * iqr * pow(n, -1.0 / 3.0) AS fd FROM st
+),
+stats AS (
+  SELECT lo, hi, CASE WHEN hi = lo THEN 1
+                      ELSE CAST(ceil((hi - lo) / (CASE WHEN fd > 0 THEN least(fd, sturges) ELSE sturges END)) AS BIGINT)
+                 END AS b
+  FROM w
+),
+binned AS (SELECT {_bin_sql('x.v')} AS bin FROM vals x, stats),
+counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin),
+bins AS (SELECT stats.*, t.i FROM stats, range((SELECT b FROM stats)) t(i))
+SELECT CAST(bins.i AS INTEGER) AS bin, {_edge('bins.i')} AS low, {_edge('bins.i + 1')} AS high,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM bins LEFT JOIN counts c ON bins.i = c.bin"""
+
+_CLEAN_TYPES = [
+    ("floor", "int"), ("apartment", "int"), ("kitchen_area", "double"), ("living_area", "double"),
+    ("rooms", "int"), ("studio", "int"), ("total_area", "double"), ("price", "bigint"), ("build_year", "int"),
+    ("build_type", "int"), ("latitude", "double"), ("longitude", "double"), ("ceiling_height", "double"),
+    ("flats_count", "int"), ("floors_total", "int"), ("has_elevator", "int"),
+]
+
+LISTING_FEATURE_ROLES = f"WITH clean AS ({CLEAN_LISTINGS}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct, "
+    + ("'label'" if c == "price" else "'numeric'" if t == "double" else f"CASE WHEN count(DISTINCT {c}) = 2 THEN 'binary' ELSE 'categorical' END")
+    + " AS role FROM clean"
+    for c, t in _CLEAN_TYPES
+)
+
+_PROFILED_WIDE = [
+    "floor", "kitchen_area", "living_area", "rooms", "total_area", "price", "build_year", "build_type",
+    "latitude", "longitude", "ceiling_height", "flats_count", "floors_total",
+]
+
+
+def _describe(stage: str, rel: str, c: str) -> str:
+    return f"""SELECT '{stage}' AS stage, '{c}' AS column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (SELECT CAST({c} AS DOUBLE) AS v FROM {rel})"""
+
+
+PROFILE_BEFORE_AFTER_CLEANING = f"WITH {WIDE_CTE}, clean AS ({CLEAN_LISTINGS}) " + " UNION ALL ".join(
+    [_describe("before", "wide", c) for c in _PROFILED_WIDE] + [_describe("after", "clean", c) for c in _PROFILED_WIDE]
+)

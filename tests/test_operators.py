@@ -206,7 +206,7 @@ def test_exact_quantiles_match_numpy(spark, max_bracket):
     for g in range(3):
         vals = np.concatenate([rng.normal(size=400).round(1), np.full(300 if g == 0 else 1, 2.0)])
         rows += [(g, float(v)) for v in vals]
-    rows += [(1, None), (3, None)]
+    rows += [(1, None), (3, None), (None, 4.0), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(rows, "g int, v double")
     out = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0], ["g"], max_bracket=max_bracket, grid=8)
     for r in out.collect():
