@@ -69,8 +69,9 @@ def exact_quantiles(
     ensure_checkpoint_dir(df.sparkSession)
     groups = list(group_cols) if group_cols else [_G]
     src = df if group_cols else df.withColumn(_G, F.lit(0))
+    # every pass re-reads ``df`` through this narrow projection; callers persist
+    # ``df`` when it is expensive to recompute
     base = src.select(*groups, nan_as_null(F.col(value_col).cast("double")).alias("_v"))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     grid_pcts = [i / grid for i in range(grid + 1)]
 
     # pass 1: counts and distinct estimates; a sketch grid over the whole range
