@@ -80,7 +80,10 @@ def exact_quantiles(
         F.count("_v").alias("_n"), F.approx_count_distinct("_v").alias("_dist")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     wide_groups = first.where(F.col("_dist") > max_bracket).select(*groups)
-    n_wide = wide_groups.count()
+    shape = first.agg(
+        F.count(F.lit(1)).alias("groups"), F.count(F.when(F.col("_dist") > max_bracket, 1)).alias("wide")
+    ).first()
+    n_wide = shape.wide
     if n_wide:
         grids = (
             _join_groups(base, _maybe_broadcast(wide_groups, n_wide), groups)
@@ -112,6 +115,13 @@ def exact_quantiles(
     base = base.where(F.col("_v").isNotNull())
 
     keep = [*groups, "_pid", "_n", "_r1", "_r2", "_w"]
+    if not n_wide:
+        # every group is small enough to select exactly on the first pass
+        exact = _select_in_brackets(base, tg, groups, keep, len(probs), shape.groups * len(probs), narrowed=False)
+        out = _join_groups(meta, exact, groups, "left").select(
+            *groups, F.col("_n").alias("n"), *[F.col(f"_q{i}").alias(nm) for i, nm in enumerate(names)]
+        )
+        return out.drop(_G) if not group_cols else out
     for _ in range(max_passes):
         active = tg.where(F.col("_dist") > max_bracket)
         n_active = active.count()
@@ -141,7 +151,7 @@ def exact_quantiles(
     return out
 
 
-def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets) -> DataFrame:
+def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets, narrowed: bool | None = None) -> DataFrame:
     """Exact order statistics inside the final brackets.
 
     Values are grouped with their counts and a running count within each group
@@ -149,7 +159,8 @@ def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets) -> DataFrame
     counted once per group and all ranks are read in one aggregation; otherwise
     each value is counted once per bracket holding it.
     """
-    narrowed = tg.where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull()).limit(1).count() > 0
+    if narrowed is None:
+        narrowed = tg.where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull()).limit(1).count() > 0
     if not narrowed:
         per_group = tg.groupBy(*groups).agg(
             *[F.max(F.when(F.col("_pid") == i, F.col(c))).alias(f"{c}{i}") for i in range(n_probs) for c in ("_r1", "_r2", "_w")]
