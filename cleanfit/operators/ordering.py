@@ -29,10 +29,16 @@ DEFAULT_ROWS_PER_RANGE = 2_000_000
 BROADCAST_ROWS = 200_000
 
 
+MIN_ROWS_PER_RANGE = 10_000
+
+
 def range_splits(df: DataFrame, order_col: str, n_rows: int, rows_per_range: int) -> list:
     """Ascending distinct split points cutting ``order_col`` into ranges of about
-    ``rows_per_range`` rows."""
-    n_ranges = max(1, math.ceil(n_rows / max(1, rows_per_range)))
+    ``rows_per_range`` rows, and into at least as many ranges as the session has
+    cores when there are enough rows, so mid-sized inputs still run in parallel."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = math.ceil(n_rows / max(1, rows_per_range))
+    n_ranges = max(1, wanted, min(cores, n_rows // MIN_ROWS_PER_RANGE))
     if n_ranges == 1:
         return []
     pcts = [i / n_ranges for i in range(1, n_ranges)]
