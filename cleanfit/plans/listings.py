@@ -51,7 +51,7 @@ class Recipe:
     generate_id: bool
 
 
-# The four recipes found in the original project, with its price thresholds.
+# The four cleaning recipes and their price thresholds.
 LIVE = Recipe("live", ("build_id",), "first", 99_999, None, True, True)
 DORMANT = Recipe("dormant", ("build_id", "studio"), "none", 1_100_000, 500_000_000, False, False)
 NOTEBOOK_A = Recipe("notebook_a", ("build_id", "studio"), "none", 800_000, 500_000_000, False, False)
@@ -489,7 +489,7 @@ def notebook_b_feature_matrix(clean_df: DataFrame) -> DataFrame:
 
 
 def listing_features_notebook_b(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second notebook's listing features over the stored clean listings."""
+    """Listing features of the notebook_b variant over the stored clean listings."""
     return notebook_b_feature_matrix(stored_clean(spark, data_dir))
 
 
@@ -522,6 +522,6 @@ def notebook_a_feature_matrix(rows: DataFrame) -> DataFrame:
 
 
 def listing_features_notebook_a(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first notebook's listing features over its cleaning recipe's rows."""
+    """Listing features of the notebook_a variant over its cleaning recipe's rows."""
     rows = clean_steps(stored_wide(spark, data_dir), NOTEBOOK_A).result
     return notebook_a_feature_matrix(rows)
