@@ -36,30 +36,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def storage_root(spark: SparkSession) -> str:
-    """Root under which jobs store their tables, snapshots, models and stream state.
-
-    It is the session's checkpoint folder when one is set (shared by all executors
-    on a cluster), else the SQL warehouse folder.
-    """
-    d = checkpoint_dir(spark)
-    if d:
-        return d.rstrip("/") + "/cleanfit"
-    wh = spark.conf.get("spark.sql.warehouse.dir")
-    return wh.rstrip("/") + "/cleanfit"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, naming one under the warehouse if none is set."""
     d = checkpoint_dir(spark)
     if d:
         return d
     wh = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    target = wh + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(target)
+    spark.sparkContext.setCheckpointDir(wh + "/_checkpoints")
     return spark.sparkContext.getCheckpointDir()
 
 
+def storage_root(spark: SparkSession) -> str:
+    """Root under which jobs store their tables, snapshots, models and stream state.
+
+    It is the session's checkpoint folder (shared by all executors on a cluster);
+    when none is set, one is named under the SQL warehouse folder first, so the
+    root never changes within a session.
+    """
+    return ensure_checkpoint_dir(spark).rstrip("/") + "/cleanfit"
+
+
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Storage folder for the jobs run over one input folder.
 
