@@ -42,12 +42,43 @@ def range_splits(df: DataFrame, order_col: str, n_rows: int, rows_per_range: int
     if n_ranges == 1:
         return []
     pcts = [i / n_ranges for i in range(1, n_ranges)]
-    row = df.agg(F.percentile_approx(order_col, pcts, 10_000).alias("s")).first()
+    # the sketch must resolve every split: rank error n / accuracy well below a range
+    accuracy = max(10_000, 4 * n_ranges)
+    row = df.agg(F.percentile_approx(order_col, pcts, accuracy).alias("s")).first()
     if row is None or row.s is None:
         return []
     return sorted({v for v in row.s if v is not None})
 
 
+CASE_TREE_MAX_SPLITS = 256
+
+
+def with_range_index(df: DataFrame, order_col: str, splits: list, out: str = "_rng") -> DataFrame:
+    """Add the index of the range holding each row's ``order_col`` value.
+
+    Up to ``CASE_TREE_MAX_SPLITS`` split points the index is a balanced CASE tree
+    inside generated code. Beyond that (hundreds of thousands of ranges on very
+    large inputs) a ``Bucketizer`` binary-searches one split array in the JVM,
+    keeping the plan small. Both are pure functions of the value, so a
+    recomputed partition gets the same ranges.
+    """
+    if not splits:
+        return df.withColumn(out, F.lit(0))
+    if len(splits) <= CASE_TREE_MAX_SPLITS:
+        return df.withColumn(out, bucket_index(F.col(order_col), splits))
+    from pyspark.ml.feature import Bucketizer
+
+    # doubles keep the order of the keys (ties in double precision share a range,
+    # which only makes that range hold them together)
+    edges = sorted({float(v) for v in splits})
+    tmp = f"{out}_key"
+    keyed = df.withColumn(tmp, F.col(order_col).cast("double"))
+    bucketed = Bucketizer(
+        splits=[float("-inf"), *edges, float("inf")], inputCol=tmp, outputCol=out, handleInvalid="keep"
+    ).transform(keyed)
+    return bucketed.withColumn(out, F.col(out).cast("int")).drop(tmp)
+
+
 def ordered_prefix(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -71,9 +102,8 @@ def ordered_prefix(
     if n_rows is None:
         n_rows = df.count()
     splits = range_splits(df, order_cols[0], n_rows, rows_per_range)
-    rng = bucket_index(F.col(order_cols[0]), splits) if splits else F.lit(0)
     tmp_cols = {f"_s{i}": (F.col(e) if isinstance(e, str) else e) for i, e in enumerate(sums.values())}
-    data = df.withColumn("_rng", rng).withColumns({k: v.cast("double") for k, v in tmp_cols.items()})
+    data = with_range_index(df, order_cols[0], splits).withColumns({k: v.cast("double") for k, v in tmp_cols.items()})
     part = [*groups, "_rng"]
 
     w_in = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)

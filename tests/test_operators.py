@@ -238,3 +238,21 @@ def test_ordered_prefix_matches_brute_force(spark, rows_per_range):
         assert r.n_before == len(before) and r.ys == sum(before)
     ranks = {r.k: r.id for r in dense_rank_by(df, "k", rows_per_range=rows_per_range).collect()}
     assert [ranks[k] for k in sorted(keys)] == list(range(1, 301))
+
+
+def test_ordered_prefix_with_many_ranges_uses_the_bucketed_path(spark):
+    rnd = random.Random(9)
+    keys = rnd.sample(range(10**6), 2000)
+    rows = [(k, rnd.choice(["x", "y"]), rnd.randint(0, 3)) for k in keys]
+    df = spark.createDataFrame(rows, "k long, c string, y int")
+    out = ordered_prefix(df, ["k"], ["c"], {"ys": "y"}, rows_per_range=5).collect()
+    by_group = {}
+    for k, c, y in sorted(rows):
+        by_group.setdefault(c, []).append((k, y))
+    expected = {}
+    for c, items in by_group.items():
+        total = 0
+        for i, (k, y) in enumerate(items):
+            expected[k] = (i, total)
+            total += y
+    assert all((r.n_before, r.ys) == expected[r.k] for r in out)
