@@ -527,3 +527,37 @@ def listing_features_notebook_a(spark: SparkSession, data_dir: str) -> DataFrame
     """Listing features of the notebook_a variant over its cleaning recipe's rows."""
     rows = clean_steps(stored_wide(spark, data_dir), NOTEBOOK_A).result
     return notebook_a_feature_matrix(rows)
+
+
+# ---------------------------------------------------------------- fence stability
+
+
+def fence_stability(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """IQR fences fitted on each of k contiguous folds (in flat_id order) of the
+    rows entering the live outlier filter, beside the fences of all those rows.
+
+    One row per (fold, column): n non-NULL values in the fold, the fold's lower
+    and upper fences, and the full-data fences. Wide gaps between folds mean the
+    filter's outcome depends on which slice of listings it was fitted on.
+    """
+    from cleanfit.operators.profiling import unpivot_values
+
+    priced = _fence_input(spark, data_dir)
+    cols = numeric_columns(priced, exclude=[KEY])
+    folds = assign_kfold(priced, KEY, k)
+    long = unpivot_values(priced.join(folds, KEY), cols, ["fold"])
+    per_fold = exact_quantiles(long, "v", [0.25, 0.75], ["fold", "column_name"], names=["q1", "q3"])
+    iqr = F.col("q3") - F.col("q1")
+    fold_fences = per_fold.select(
+        "fold",
+        "column_name",
+        F.col("n").cast("long").alias("n"),
+        (F.col("q1") - 1.5 * iqr).alias("lower_fence"),
+        (F.col("q3") + 1.5 * iqr).alias("upper_fence"),
+    )
+    full = C.iqr_fences(priced, cols).select(
+        "column_name", F.col("lower_fence").alias("full_lower_fence"), F.col("upper_fence").alias("full_upper_fence")
+    )
+    return fold_fences.join(full, "column_name").select(
+        "fold", "column_name", "n", "lower_fence", "upper_fence", "full_lower_fence", "full_upper_fence"
+    )

@@ -344,3 +344,19 @@ FROM (SELECT CAST({c} AS DOUBLE) AS v FROM {rel})"""
 PROFILE_BEFORE_AFTER_CLEANING = f"WITH {WIDE_CTE}, clean AS ({CLEAN_LISTINGS}) " + " UNION ALL ".join(
     [_describe("before", "wide", c) for c in _PROFILED_WIDE] + [_describe("after", "clean", c) for c in _PROFILED_WIDE]
 )
+
+FENCE_STABILITY = _LIVE + """,
+ranked AS (SELECT *, row_number() OVER (ORDER BY flat_id) - 1 AS pos, count(*) OVER () AS cnt FROM priced),
+folded AS (
+  SELECT *, CAST(CASE WHEN pos < (cnt % 5) * (cnt // 5 + 1) THEN pos // (cnt // 5 + 1)
+                      ELSE (cnt % 5) + (pos - (cnt % 5) * (cnt // 5 + 1)) // (cnt // 5) END AS INTEGER) AS fold
+  FROM ranked
+) """ + " UNION ALL ".join(
+    f"""SELECT fold, '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n,
+       quantile_cont({c}, 0.25) - 1.5 * (quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)) AS lower_fence,
+       quantile_cont({c}, 0.75) + 1.5 * (quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)) AS upper_fence,
+       (SELECT {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) FROM fences) AS full_lower_fence,
+       (SELECT {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) FROM fences) AS full_upper_fence
+FROM folded GROUP BY fold"""
+    for c in _LIVE_CHECKED
+)
