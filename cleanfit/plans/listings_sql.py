@@ -360,3 +360,15 @@ folded AS (
 FROM folded GROUP BY fold"""
     for c in _LIVE_CHECKED
 )
+
+LISTING_PRICE_DRIFT = """WITH ch AS (SELECT DISTINCT * FROM flat_changes),
+j AS (
+  SELECT b.building_type_int AS build_type,
+         CAST(date_trunc('month', timezone('UTC', c.changed_at)) AS DATE) AS month,
+         CAST(c.price AS DOUBLE) AS price
+  FROM ch c JOIN buildings b ON c.building_id = b.id
+  WHERE c.op <> 'delete'
+)
+SELECT build_type, month, CAST(count(price) AS BIGINT) AS n,
+       quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3
+FROM j GROUP BY build_type, month"""
