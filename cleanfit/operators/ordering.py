@@ -32,13 +32,16 @@ BROADCAST_ROWS = 200_000
 MIN_ROWS_PER_RANGE = 10_000
 
 
-def range_splits(df: DataFrame, order_col: str, n_rows: int, rows_per_range: int) -> list:
+def range_splits(df: DataFrame, order_col: str, n_rows: int, rows_per_range: int, spread: bool = False) -> list:
     """Ascending distinct split points cutting ``order_col`` into ranges of about
-    ``rows_per_range`` rows, and into at least as many ranges as the session has
-    cores when there are enough rows, so mid-sized inputs still run in parallel."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    ``rows_per_range`` rows. With ``spread`` (no group columns to parallelise
+    on) there are also at least as many ranges as the session has cores when
+    there are enough rows, so mid-sized inputs still run in parallel."""
     wanted = math.ceil(n_rows / max(1, rows_per_range))
-    n_ranges = max(1, wanted, min(cores, n_rows // MIN_ROWS_PER_RANGE))
+    n_ranges = max(1, wanted)
+    if spread:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        n_ranges = max(n_ranges, min(cores, n_rows // MIN_ROWS_PER_RANGE))
     if n_ranges == 1:
         return []
     pcts = [i / n_ranges for i in range(1, n_ranges)]
@@ -101,7 +104,7 @@ def ordered_prefix(
     groups = list(group_cols)
     if n_rows is None:
         n_rows = df.count()
-    splits = range_splits(df, order_cols[0], n_rows, rows_per_range)
+    splits = range_splits(df, order_cols[0], n_rows, rows_per_range, spread=not groups)
     tmp_cols = {f"_s{i}": (F.col(e) if isinstance(e, str) else e) for i, e in enumerate(sums.values())}
     data = with_range_index(df, order_cols[0], splits).withColumns({k: v.cast("double") for k, v in tmp_cols.items()})
     part = [*groups, "_rng"]
