@@ -95,16 +95,18 @@ def clean_steps(
 ) -> CleaningSteps:
     """Run a recipe and keep every intermediate.
 
-    The deduplicated rows are persisted: the price-filtered rows derived from
-    them are read by the fence aggregation and by the fence filter, and reports
-    count both. Fences come from the price-filtered rows, are fixed before any row
-    is removed, and are applied as literals.
+    The price-filtered rows are persisted because they are read twice: once by
+    the fence aggregation and once by the fence filter. The price bound is on a
+    grouping column, so Catalyst pushes it below the dedup aggregate into the
+    scan. Fences come from those rows, are fixed before any row is removed, and
+    are applied as literals.
     """
     cols = compared_columns(wide, recipe)
     base = wide.select(KEY, *cols)
     dedup = C.keep_first if recipe.dedup == "first" else C.keep_unique
-    deduped = dedup(base, cols, KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = dedup(base, cols, KEY)
     priced = deduped.where(C.bounds_condition(PRICE, recipe.price_low, recipe.price_high))
+    priced = priced.persist(StorageLevel.MEMORY_AND_DISK)
     if fences is None:
         checked = numeric_columns(priced, exclude=[KEY])
         fences = C.collect_fences(C.iqr_fences(priced, checked, exact=exact))
@@ -403,7 +405,7 @@ def cleaning_recipe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes = steps.deduped.agg(F.count(F.lit(1)).alias("d"), F.count(F.when(cond, 1)).alias("p")).first()
         fin = steps.fenced.agg(F.count(F.lit(1)).alias("n"), F.sum(PRICE).alias("s")).first()
         rows.append((recipe.name, n_input, sizes.d, sizes.p, fin.n, fin.s))
-        steps.deduped.unpersist()
+        steps.priced.unpersist()
     return spark.createDataFrame(
         rows,
         "recipe string, n_input bigint, n_after_dedup bigint, n_after_price bigint, "
