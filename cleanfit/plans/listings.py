@@ -394,18 +394,29 @@ def approx_remove_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_steps(wide, recipe, exact=False).result
 
 
+def recipe_step_counts(wide: DataFrame, recipe: Recipe, n_input: int) -> tuple:
+    """(recipe, n_input, rows after dedup, after price bounds, after IQR, price total)."""
+    steps = clean_steps(wide, recipe)
+    cond = C.bounds_condition(PRICE, recipe.price_low, recipe.price_high)
+    sizes = steps.deduped.agg(F.count(F.lit(1)).alias("d"), F.count(F.when(cond, 1)).alias("p")).first()
+    fin = steps.fenced.agg(F.count(F.lit(1)).alias("n"), F.sum(PRICE).alias("s")).first()
+    steps.priced.unpersist()
+    return (recipe.name, n_input, sizes.d, sizes.p, fin.n, fin.s)
+
+
 def cleaning_recipe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows left after each step of each recipe, and the final price total."""
+    """Rows left after each step of each recipe, and the final price total.
+
+    The recipes are independent, so their jobs are submitted from one driver
+    thread each and Spark runs them side by side on the shared executors.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     wide = stored_wide(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     n_input = wide.count()
-    rows = []
-    for recipe in RECIPES:
-        steps = clean_steps(wide, recipe)
-        cond = C.bounds_condition(PRICE, recipe.price_low, recipe.price_high)
-        sizes = steps.deduped.agg(F.count(F.lit(1)).alias("d"), F.count(F.when(cond, 1)).alias("p")).first()
-        fin = steps.fenced.agg(F.count(F.lit(1)).alias("n"), F.sum(PRICE).alias("s")).first()
-        rows.append((recipe.name, n_input, sizes.d, sizes.p, fin.n, fin.s))
-        steps.priced.unpersist()
+    with ThreadPoolExecutor(max_workers=len(RECIPES)) as pool:
+        rows = list(pool.map(lambda r: recipe_step_counts(wide, r, n_input), RECIPES))
+    wide.unpersist()
     return spark.createDataFrame(
         rows,
         "recipe string, n_input bigint, n_after_dedup bigint, n_after_price bigint, "
