@@ -91,3 +91,31 @@ def test_churn_target_encoding_brute_force(spark, sf001):
     for c in cols:
         te = _ordered_te(users, "id", c, "target", prior)
         assert all(math.isclose(got[(i, c)], te[i], rel_tol=1e-12) for i in users["id"])
+
+
+def test_notebook_a_features(spark, sf001):
+    got = _as_long(listings.listing_features_notebook_a(spark, sf001))
+    rows = listings.clean_steps(listings.stored_wide(spark, sf001), listings.NOTEBOOK_A).result.toPandas()
+    cands = ["floor", "apartment", "rooms", "build_year", "build_type", "flats_count", "floors_total", "has_elevator"]
+    binary = [c for c in cands if rows[c].nunique() == 2]
+    cats = [c for c in cands if c not in binary]
+    nums = ["kitchen_area", "living_area", "total_area", "latitude", "longitude", "ceiling_height"]
+    prior = rows["price"].astype(float).mean()
+    rows["price"] = rows["price"].astype(float)
+    names = []
+    for c in binary:
+        values = sorted(v for v in rows[c].dropna().unique())
+        categories = values + ([None] if rows[c].isna().any() else [])
+        kept = categories[1:] if len(categories) == 2 else categories
+        for v in kept:
+            label = "None" if v is None else ("True" if v is True else "False" if v is False else str(v))
+            names.append((f"{c}_{label}", c, v))
+    for pos, (name, c, v) in enumerate(names, start=1):
+        for i, x in zip(rows["flat_id"], rows[c]):
+            p, val = got[(i, name)]
+            hit = pd.isna(x) if v is None else (not pd.isna(x) and x == v)
+            assert p == pos and val == (1.0 if hit else 0.0)
+    for pos, c in enumerate(cats, start=len(names) + 1):
+        te = _ordered_te(rows, "flat_id", c, "price", prior)
+        assert all(got[(i, c)][0] == pos and math.isclose(got[(i, c)][1], te[i], rel_tol=1e-9) for i in rows["flat_id"])
+    assert len({f for _, f in got}) == len(names) + len(cats) + len(nums)
