@@ -12,7 +12,6 @@ from cleanfit.functions.columns import (
     is_fractional,
     is_integral,
     is_string,
-    is_boolean,
     nan_as_null,
     type_name,
 )
@@ -236,6 +235,5 @@ __all__ = [
     "distinct_counts",
     "feature_roles",
     "histogram",
-    "is_boolean",
     "unpivot_values",
 ]

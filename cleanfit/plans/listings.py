@@ -29,7 +29,6 @@ WIDE_TABLE = "flats_churn"
 CLEAN_TABLE = "clean_flats_churn"
 KEY = "flat_id"
 PRICE = "price"
-FLAG_COLUMNS = ("apartment", "studio", "has_elevator")
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,10 @@ merges and loads, byte-identical snapshots and refused re-appends."""
 
 import hashlib
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from cleanfit.operators.cleaning import collect_fences, iqr_fences
 from cleanfit.plans import changes, listings
 from cleanfit.sources import schemas as S
 from cleanfit.sources.tables import KeyViolation
