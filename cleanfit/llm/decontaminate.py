@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cleanfit.llm.rows import filter_by_text
 from cleanfit.llm.words import hash_texts, hashed_words, mix, text_slices
 
 MASKS = ("101111", "11100101", "11001000101")
@@ -152,18 +153,16 @@ def drop_contaminated(
 
     Documents without text stay. Rows are dropped where they are read, without a shuffle.
     """
-    place = docs.columns.index(text)
 
     def without(docs: DataFrame, index: SeedIndex) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep = np.ones(len(batch), bool)
-                for row, data, offsets in text_slices(batch.column(place)):
-                    keep[[row + hit[0] for hit in shared.value.overlaps(*hashed_words(data, offsets))]] = False
-                yield batch.filter(pa.array(keep))
+        def keep(column: pa.Array) -> np.ndarray:
+            clean = np.ones(len(column), bool)
+            for row, data, offsets in text_slices(column):
+                clean[[row + hit[0] for hit in shared.value.overlaps(*hashed_words(data, offsets))]] = False
+            return clean
 
-        return docs.mapInArrow(run, docs.schema)
+        return filter_by_text(docs, text, keep)
 
     return reduce(without, (SeedIndex(block) for block in passage_blocks(tests, item, passage)), docs)

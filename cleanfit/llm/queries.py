@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfit.llm import bpe, decontaminate
+from cleanfit.llm import bpe, decontaminate, language, warc
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,24 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain passages of the benchmark, exact or with replaced words."""
     return decontaminate.find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in WARC archives says, after writing and reading them."""
+    records = warc.archive(read_table(spark, data_dir, "pages"), payloads=False)
+    return records.select(
+        F.col("id").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document. Documents in one of four parts by key hash
+    are held out: they are predicted but not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
