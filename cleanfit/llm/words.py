@@ -59,9 +59,9 @@ def running_hash(data: np.ndarray, codes: np.ndarray = FOLDED_CODES) -> tuple[np
     return sums, down
 
 
-def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, row offsets into them) for runs of rows holding about
-    `limit` bytes of text. Null counts as empty."""
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 16) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, bytes, row offsets into them) for runs of at most `rows` rows
+    that hold about `limit` bytes of text. Null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.fill_null("").cast(pa.large_string())
@@ -72,7 +72,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
+        end = min(row + rows, max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
