@@ -72,7 +72,8 @@ def text_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
 
 def set_names(grams: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit name for each set, equal for equal sets; and prefix sums of mixed elements."""
-    sums = np.concatenate([[0], np.cumsum(mix(grams))]).astype(np.uint64)
+    sums = np.zeros(len(grams) + 1, np.uint64)
+    np.cumsum(mix(grams), out=sums[1:])
     return mix(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64)).view(np.int64), sums
 
 
