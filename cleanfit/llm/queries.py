@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfit.llm import bpe, decontaminate, language, ngram_join, warc
+from cleanfit.llm import bpe, decontaminate, language, lines, ngram_join, warc
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies by 4-word shingles at 85 % similarity."""
     return ngram_join.ngram_components(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier one, and their number."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.dedup_lines(docs, removed="lines_removed")
