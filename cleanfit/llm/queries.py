@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfit.llm import bpe, decontaminate, language, lines, ngram_join, warc
+from cleanfit.llm import bpe, decontaminate, language, lines, ngram_join, topk, warc
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's text without lines that repeat an earlier one, and their number."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.dedup_lines(docs, removed="lines_removed")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches among all vectors for every twentieth one."""
+    return topk.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
