@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfit.llm import bpe, decontaminate, language, lines, ngram_join, topk, warc
+from cleanfit.llm import bpe, decontaminate, language, lines, ngram_join, scoring, topk, warc
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches among all vectors for every twentieth one."""
     return topk.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by word counts and by the language model.
+    Documents in one of seven parts by key hash are held out of learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = scoring.score_documents(read_table(spark, data_dir, "documents"), learn=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
