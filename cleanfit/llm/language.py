@@ -108,6 +108,8 @@ class LanguageModel:
         """Label and probability of each text. Texts without a letter get `und` and 0."""
         names, scores = [], []
         labels = np.array([*self.labels, UNDETERMINED], object)
+        if not self.labels:
+            return np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
         for _, data, offsets in text_slices(column, 1 << 19):
             windows, row = text_windows(data, offsets)
             sums = self.probabilities(windows)
@@ -196,12 +198,13 @@ def train(
     language, and of each a stretch of at most `chars` characters from anywhere in it.
 
     Rows whose label or text is null or empty are not learned from. Without any
-    labelled text there is nothing to learn, which is an error.
+    labelled text the model knows no language and determines none.
     """
     known = docs.where((F.col(label) != "") & (F.length(text) > 0)).select(key, label, text)
     counts = known.groupBy(label).count().collect()
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        nothing = Direction(np.zeros((0, PAD + 1), np.float32), np.zeros((0, 0), np.float32))
+        return LanguageModel([], nothing, nothing, np.zeros((0, 1), np.float32))
     share = F.create_map(*(F.lit(x) for row in counts for x in (row[0], min(1.0, per_label / row[1]))))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(1_000_000)) / 1_000_000
     start = F.pmod(F.xxhash64(F.col(key), F.lit(2)), F.greatest(F.length(text) - chars, F.lit(1))).cast("int") + 1
@@ -231,7 +234,9 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.4) -> DataFrame:
     """The documents whose language is determined with a probability of at least
-    `min_score`, with all their columns."""
+    `min_score`, with all their columns. A model that knows no language keeps all."""
+    if not model.labels:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(column: pa.Array) -> np.ndarray:
