@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfit.llm import bpe, decontaminate, language, lines, ngram_join, scoring, topk, warc
+from cleanfit.llm import bpe, decontaminate, language, licences, lines, ngram_join, scoring, topk, warc
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = scoring.score_documents(read_table(spark, data_dir, "documents"), learn=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All licence notices in the documents, with the licence that each names."""
+    docs = read_table(spark, data_dir, "documents")
+    return licences.find_notices(docs, licences.train(docs))
