@@ -5,10 +5,11 @@ memory. ``exact_quantiles`` instead narrows each wanted rank with approximate
 quantile sketches (which merge map-side) until the bracket around it holds few
 distinct values, then selects the exact order statistics inside the bracket:
 
-1. One aggregation per group gives the count ``n`` and a grid of approximate
-   quantiles of the values inside the current bracket (the whole range at first).
-2. For each wanted rank the bracket shrinks to the grid points around it; a
-   counting pass returns how many values fall below and inside the new bracket.
+1. One aggregation per group gives the count ``n`` and the number of distinct values.
+2. While a bracket (the whole range at first) holds too many distinct values, these
+   are cut into cells of about equally many distinct values, and the cells' counts tell
+   which cells hold the wanted ranks. However often a value repeats, it fills one cell
+   at most, so every pass shrinks the bracket by about ``grid / 2``.
 3. When a bracket holds at most ``max_bracket`` distinct values, the values inside
    are grouped with their counts and a window over that bounded set finds the
    exact value at each rank.
@@ -55,7 +56,6 @@ def exact_quantiles(
     max_bracket: int = 500_000,
     grid: int = 64,
     accuracy: int = 10_000,
-    max_passes: int = 16,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value_col`` per group.
 
@@ -72,34 +72,22 @@ def exact_quantiles(
     # every pass re-reads ``df`` through this narrow projection; callers persist
     # ``df`` when it is expensive to recompute
     base = src.select(*groups, nan_as_null(F.col(value_col).cast("double")).alias("_v"))
-    grid_pcts = [i / grid for i in range(grid + 1)]
 
-    # pass 1: counts and distinct estimates; a sketch grid over the whole range
-    # only for the groups with too many distinct values to select exactly
+    # pass 1: counts, and distinct estimates that tell which groups need narrowing
     first = base.groupBy(*groups).agg(
         F.count("_v").alias("_n"), F.approx_count_distinct("_v").alias("_dist")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    wide_groups = first.where(F.col("_dist") > max_bracket).select(*groups)
     shape = first.agg(
         F.count(F.lit(1)).alias("groups"), F.count(F.when(F.col("_dist") > max_bracket, 1)).alias("wide")
     ).first()
     n_wide = shape.wide
-    if n_wide:
-        grids = (
-            _join_groups(base, _maybe_broadcast(wide_groups, n_wide), groups)
-            .groupBy(*groups)
-            .agg(F.percentile_approx("_v", grid_pcts, accuracy).alias("_grid"))
-        )
-        first = _join_groups(first, grids, groups, "left")
-    else:
-        first = first.withColumn("_grid", F.lit(None).cast("array<double>"))
     pid_rows = F.array(
         *[F.struct(F.lit(i).alias("_pid"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]
     )
     h = (F.col("_n") - 1).cast("double") * F.col("_p")
     tg = (
         first.withColumn("_t", F.explode(pid_rows))
-        .select(*groups, "_n", "_dist", "_grid", "_t._pid", "_t._p")
+        .select(*groups, "_n", "_dist", "_t._pid", "_t._p")
         .withColumn("_h", h)
         .withColumn("_r1", F.floor("_h").cast("long") + 1)
         .withColumn("_r2", F.least(F.col("_r1") + 1, F.col("_n")))
@@ -107,7 +95,6 @@ def exact_quantiles(
         .withColumn("_lo", F.lit(None).cast("double"))
         .withColumn("_hi", F.lit(None).cast("double"))
         .withColumn("_below", F.lit(0).cast("long"))
-        .withColumn("_inside", F.col("_n"))
         .drop("_p", "_h")
     )
     tg = tg.where(F.col("_n") > 0).persist(StorageLevel.MEMORY_AND_DISK)
@@ -115,43 +102,27 @@ def exact_quantiles(
     base = base.where(F.col("_v").isNotNull())
 
     keep = [*groups, "_pid", "_n", "_r1", "_r2", "_w"]
-    if not n_wide:
-        # every group is small enough to select exactly on the first pass
-        exact = _select_in_brackets(base, tg, groups, keep, len(probs), shape.groups * len(probs), narrowed=False)
-        out = _join_groups(meta, exact, groups, "left").select(
-            *groups, F.col("_n").alias("n"), *[F.col(f"_q{i}").alias(nm) for i, nm in enumerate(names)]
-        )
-        return out.drop(_G) if not group_cols else out
-    for _ in range(max_passes):
-        active = tg.where(F.col("_dist") > max_bracket)
-        n_active = active.count()
-        if n_active == 0:
-            break
+    while n_wide:
         done = tg.where(F.col("_dist") <= max_bracket)
-        narrowed = _narrow(active, grid).select(*keep, "_lo", "_hi")
-        counted = _count_pass(base, narrowed, groups, grid_pcts, accuracy, n_active)
-        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-        _check_coverage(counted)
+        wide = tg.where(F.col("_dist") > max_bracket)
         # the bracket table is small; a reliable checkpoint keeps its plan from
         # growing with every pass
-        new_tg = done.unionByName(counted).checkpoint(eager=True)
+        new_tg = done.unionByName(_shrink(base, wide, groups, keep, grid, accuracy, n_wide * len(probs))).checkpoint(eager=True)
         tg.unpersist()
-        counted.unpersist()
         tg = new_tg
-    else:
-        raise RuntimeError("exact_quantiles did not converge; raise max_bracket or max_passes")
+        n_wide = tg.where(F.col("_dist") > max_bracket).count()
 
-    n_targets = tg.count()
-    exact = _select_in_brackets(base, tg, groups, keep, len(probs), n_targets)
+    exact = _select_in_brackets(base, tg, groups, keep, len(probs), shape.groups * len(probs), narrowed=bool(shape.wide))
     out = _join_groups(meta, exact, groups, "left").select(
         *groups, F.col("_n").alias("n"), *[F.col(f"_q{i}").alias(nm) for i, nm in enumerate(names)]
     )
-    if not group_cols:
-        out = out.drop(_G)
+    out = (out if group_cols else out.drop(_G)).checkpoint(eager=True)
+    for cached in (first, tg, meta):
+        cached.unpersist()
     return out
 
 
-def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets, narrowed: bool | None = None) -> DataFrame:
+def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets, narrowed: bool) -> DataFrame:
     """Exact order statistics inside the final brackets.
 
     Values are grouped with their counts and a running count within each group
@@ -159,8 +130,6 @@ def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets, narrowed: bo
     counted once per group and all ranks are read in one aggregation; otherwise
     each value is counted once per bracket holding it.
     """
-    if narrowed is None:
-        narrowed = tg.where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull()).limit(1).count() > 0
     if not narrowed:
         per_group = tg.groupBy(*groups).agg(
             *[F.max(F.when(F.col("_pid") == i, F.col(c))).alias(f"{c}{i}") for i in range(n_probs) for c in ("_r1", "_r2", "_w")]
@@ -216,47 +185,40 @@ def _select_in_brackets(base, tg, groups, keep, n_probs, n_targets, narrowed: bo
     )
 
 
-def _narrow(active: DataFrame, grid: int) -> DataFrame:
-    """Shrink each bracket to the grid points around its two ranks."""
-    k1 = (F.col("_r1") - F.col("_below") - 1).cast("double")
-    k2 = (F.col("_r2") - F.col("_below") - 1).cast("double")
-    span = F.greatest(F.col("_inside") - 1, F.lit(1)).cast("double")
-    i_lo = F.floor(k1 / span * grid).cast("int") - 1
-    i_hi = F.ceil(k2 / span * grid).cast("int") + 1
-    lo = F.when(i_lo >= 1, F.element_at("_grid", i_lo + 1)).otherwise(F.col("_lo"))
-    hi = F.when(i_hi <= grid - 1, F.element_at("_grid", i_hi + 1)).otherwise(F.col("_hi"))
-    return active.withColumn("_lo", lo).withColumn("_hi", hi)
-
+def _shrink(base, brackets, groups, keep, grid, accuracy, n_rows) -> DataFrame:
+    """Narrow each bracket to the one or two cells that hold its ranks.
 
-def _count_pass(base, brackets, groups, grid_pcts, accuracy, n_rows) -> DataFrame:
-    joined = _join_groups(base, _maybe_broadcast(brackets, n_rows), groups)
+    Cells are cut at quantiles of the distinct values, not of the rows, so a cell holds
+    few distinct values whatever their frequencies.
+    """
+    joined = _join_groups(base, _maybe_broadcast(brackets.drop("_dist"), n_rows), groups)
     inside = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (
         F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
     )
-    vin = F.when(inside, F.col("_v"))
-    agg = joined.groupBy(*groups, "_pid").agg(
-        F.first("_n").alias("_n"),
-        F.first("_r1").alias("_r1"),
-        F.first("_r2").alias("_r2"),
-        F.first("_w").alias("_w"),
-        F.first("_lo").alias("_lo"),
-        F.first("_hi").alias("_hi"),
-        F.sum(F.when(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo")), 1).otherwise(0))
-        .cast("long")
-        .alias("_below"),
-        F.count(vin).alias("_inside"),
-        F.approx_count_distinct(vin).alias("_dist"),
-        F.percentile_approx(vin, grid_pcts, accuracy).alias("_grid"),
+    values = joined.where(inside).groupBy(*groups, "_pid", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    edges = values.groupBy(*groups, "_pid").agg(
+        F.percentile_approx("_v", [i / grid for i in range(1, grid)], accuracy).alias("_edges")
     )
-    return agg
-
-
-def _check_coverage(counted: DataFrame) -> None:
-    covered = (F.col("_below") < F.col("_r1")) & (
-        F.col("_below") + F.col("_inside") >= F.col("_r2")
+    edges = _join_groups(brackets.select(*keep, "_below"), edges.withColumnRenamed("_pid", "_epid"), groups)
+    edges = edges.where(F.col("_pid") == F.col("_epid")).drop("_epid").withColumnRenamed("_pid", "_tpid")
+    cells = _join_groups(values, _maybe_broadcast(edges, n_rows), groups).where(F.col("_pid") == F.col("_tpid"))
+    kept = [c for c in keep if c not in groups and c != "_pid"]
+    cells = (
+        cells.withColumn("_cell", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))))
+        .groupBy(*groups, "_pid", *kept, "_below", "_cell")
+        .agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_d"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     )
-    if counted.where(~covered).limit(1).count():
-        raise RuntimeError("quantile bracket lost its rank; sketch accuracy too low")
+    w = Window.partitionBy(*groups, "_pid").orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.withColumn("_cum", F.col("_below") + F.sum("_c").over(w)).withColumn("_start", F.col("_cum") - F.col("_c"))
+    out = (
+        cells.where((F.col("_cum") >= F.col("_r1")) & (F.col("_start") < F.col("_r2")))
+        .groupBy(*groups, "_pid", *kept)
+        .agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.min("_start").alias("_below"), F.sum("_d").alias("_dist"))
+        .checkpoint(eager=True)
+    )
+    values.unpersist()
+    return out
 
 
 def approx_quantiles(

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanfit.functions.columns import nan_to_null, numeric_columns
+from cleanfit.functions.columns import nan_to_null, numeric_columns, require_columns
 from cleanfit.operators import cleaning as C
 from cleanfit.operators.keys import assert_dense_ids, assert_unique_key, key_violations
 from cleanfit.operators.ordering import dense_rank_by
@@ -86,11 +86,12 @@ class CleaningSteps:
 
 
 def compared_columns(wide: DataFrame, recipe: Recipe) -> list[str]:
+    require_columns(wide, recipe.drop)
     return [c for c in wide.columns if c != KEY and c not in recipe.drop]
 
 
 def clean_steps(
-    wide: DataFrame, recipe: Recipe, *, exact: bool = True, fences: list | None = None
+    wide: DataFrame, recipe: Recipe, *, exact: bool = True, fences: list | None = None, deduped: DataFrame | None = None
 ) -> CleaningSteps:
     """Run a recipe and keep every intermediate.
 
@@ -101,9 +102,9 @@ def clean_steps(
     are applied as literals.
     """
     cols = compared_columns(wide, recipe)
-    base = wide.select(KEY, *cols)
-    dedup = C.keep_first if recipe.dedup == "first" else C.keep_unique
-    deduped = dedup(base, cols, KEY)
+    if deduped is None:
+        dedup = C.keep_first if recipe.dedup == "first" else C.keep_unique
+        deduped = dedup(wide.select(KEY, *cols), cols, KEY)
     priced = deduped.where(C.bounds_condition(PRICE, recipe.price_low, recipe.price_high))
     priced = priced.persist(StorageLevel.MEMORY_AND_DISK)
     if fences is None:
@@ -164,6 +165,16 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_wide_listings(store, wide)
 
 
+def current_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide listings as the inputs give them now; nothing is stored."""
+    return wide_listings(read_flats(spark, data_dir), read_buildings(spark, data_dir))
+
+
+def current_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean listings as the inputs give them now; nothing is stored."""
+    return clean(current_wide(spark, data_dir), LIVE).to(S.CLEAN_LISTINGS)
+
+
 def stored_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored wide table, built from the inputs first."""
     ingest(spark, data_dir)
@@ -191,7 +202,7 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recipe_job(recipe: Recipe):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return clean(stored_wide(spark, data_dir), recipe)
+        return clean(current_wide(spark, data_dir), recipe)
 
     job.__name__ = f"clean_listings_{recipe.name}"
     job.__doc__ = f"Clean the wide listing table with the {recipe.name} recipe."
@@ -205,13 +216,15 @@ clean_listings_notebook_b = _recipe_job(NOTEBOOK_B)
 
 def _fence_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows entering the live outlier filter: deduplicated and price-filtered."""
-    return clean_steps(stored_wide(spark, data_dir), LIVE).priced
+    return clean_steps(current_wide(spark, data_dir), LIVE).priced
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and 1.5-IQR fences of the 13 checked columns."""
     priced = _fence_input(spark, data_dir)
-    return C.iqr_fences(priced, numeric_columns(priced, exclude=[KEY]))
+    fences = C.iqr_fences(priced, numeric_columns(priced, exclude=[KEY])).checkpoint()
+    priced.unpersist()
+    return fences
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +252,8 @@ def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_before_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of the wide table ('before') and the clean table ('after')."""
-    clean_df = stored_clean(spark, data_dir)
-    wide = store_for(spark, data_dir).read(WIDE_TABLE, S.WIDE_LISTINGS)
+    clean_df = current_clean(spark, data_dir)
+    wide = current_wide(spark, data_dir)
     cols = list(PROFILED_WIDE)
     both = wide.select(F.lit("before").alias("stage"), *cols).unionByName(
         clean_df.select(F.lit("after").alias("stage"), *cols)
@@ -250,12 +263,12 @@ def profile_before_after_cleaning(spark: SparkSession, data_dir: str) -> DataFra
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatically binned histogram of clean-listing prices."""
-    return histogram(stored_clean(spark, data_dir), PRICE, "auto")
+    return histogram(current_clean(spark, data_dir), PRICE, "auto")
 
 
 def price_histogram_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin price histogram per room count of the clean listings."""
-    return histogram(stored_clean(spark, data_dir), PRICE, 10, ["rooms"]).withColumn(
+    return histogram(current_clean(spark, data_dir), PRICE, 10, ["rooms"]).withColumn(
         "rooms", F.col("rooms").cast("int")
     )
 
@@ -322,32 +335,36 @@ def check_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejects(wide: DataFrame, recipe: Recipe = LIVE) -> DataFrame:
     """Every wide row the recipe removes, with the first step that removed it."""
     steps = clean_steps(wide, recipe)
+    priced = F.coalesce(C.bounds_condition(PRICE, recipe.price_low, recipe.price_high), F.lit(False))
+    inside = F.coalesce(C.fences_condition(steps.fences), F.lit(False))
 
-    def keys(d: DataFrame) -> DataFrame:
-        return d.select(KEY)
+    def keys(d: DataFrame, stage: str) -> DataFrame:
+        return d.select(KEY, F.lit(stage).alias("stage"))
 
-    dup = keys(wide).join(keys(steps.deduped), KEY, "left_anti").withColumn("stage", F.lit("duplicate"))
-    price = keys(steps.deduped).join(keys(steps.priced), KEY, "left_anti").withColumn("stage", F.lit("price"))
-    outl = keys(steps.priced).join(keys(steps.fenced), KEY, "left_anti").withColumn("stage", F.lit("outlier"))
-    return dup.unionByName(price).unionByName(outl)
+    duplicates = wide.select(KEY).join(steps.deduped.select(KEY), KEY, "left_anti")
+    return (
+        keys(duplicates, "duplicate")
+        .unionByName(keys(steps.deduped.where(~priced), "price"))
+        .unionByName(keys(steps.priced.where(~inside), "outlier"))
+    )
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows removed by live cleaning into their own table."""
     store = store_for(spark, data_dir)
-    store.replace("cleaning_rejects", rejects(stored_wide(spark, data_dir)))
+    store.replace("cleaning_rejects", rejects(current_wide(spark, data_dir)))
     return store.read("cleaning_rejects")
 
 
 def outlier_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per removed row and checked column: NULL, below or above the fences."""
-    steps = clean_steps(stored_wide(spark, data_dir), LIVE)
+    steps = clean_steps(current_wide(spark, data_dir), LIVE)
     return C.fence_violations(steps.priced, KEY, steps.fences)
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of wide rows equal in all columns but the ids."""
-    wide = stored_wide(spark, data_dir)
+    wide = current_wide(spark, data_dir)
     return C.duplicate_groups(wide, compared_columns(wide, LIVE), KEY).select(
         F.col("first_key").alias("first_flat_id"), "n_rows", F.col("keys").alias("flat_ids")
     )
@@ -381,21 +398,25 @@ def iqr_fences_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame
 
 def apply_fitted_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every wide row by whether it lies inside the fitted live fences."""
-    wide = stored_wide(spark, data_dir)
+    wide = current_wide(spark, data_dir)
     fences = clean_steps(wide, LIVE).fences
     return wide.select(KEY, F.coalesce(C.fences_condition(fences), F.lit(False)).alias("passes"))
 
 
 def approx_remove_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live cleaning with approximate-quartile fences, keyed by flat_id."""
-    wide = stored_wide(spark, data_dir)
+    wide = current_wide(spark, data_dir)
     recipe = Recipe("live_approx", LIVE.drop, "first", LIVE.price_low, None, True, False)
     return clean_steps(wide, recipe, exact=False).result
 
 
-def recipe_step_counts(wide: DataFrame, recipe: Recipe, n_input: int) -> tuple:
-    """(recipe, n_input, rows after dedup, after price bounds, after IQR, price total)."""
-    steps = clean_steps(wide, recipe)
+def recipe_step_counts(wide: DataFrame, recipe: Recipe, n_input: int, groups: DataFrame) -> tuple:
+    """(recipe, n_input, rows after dedup, after price bounds, after IQR, price total).
+
+    ``groups`` holds each distinct row of the recipe's columns once, with its smallest
+    key and its number of copies ``_copies``."""
+    deduped = groups if recipe.dedup == "first" else groups.where("_copies = 1")
+    steps = clean_steps(wide, recipe, deduped=deduped.drop("_copies"))
     cond = C.bounds_condition(PRICE, recipe.price_low, recipe.price_high)
     sizes = steps.deduped.agg(F.count(F.lit(1)).alias("d"), F.count(F.when(cond, 1)).alias("p")).first()
     fin = steps.fenced.agg(F.count(F.lit(1)).alias("n"), F.sum(PRICE).alias("s")).first()
@@ -406,16 +427,22 @@ def recipe_step_counts(wide: DataFrame, recipe: Recipe, n_input: int) -> tuple:
 def cleaning_recipe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each step of each recipe, and the final price total.
 
+    Equal rows are grouped once for all recipes that compare the same columns.
     The recipes are independent, so their jobs are submitted from one driver
     thread each and Spark runs them side by side on the shared executors.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    wide = stored_wide(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = current_wide(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     n_input = wide.count()
+    groups = {}
+    for cols in {tuple(compared_columns(wide, r)) for r in RECIPES}:
+        found = wide.groupBy(*cols).agg(F.min(KEY).alias(KEY), F.count(F.lit(1)).alias("_copies"))
+        groups[cols] = found.persist(StorageLevel.MEMORY_AND_DISK)
     with ThreadPoolExecutor(max_workers=len(RECIPES)) as pool:
-        rows = list(pool.map(lambda r: recipe_step_counts(wide, r, n_input), RECIPES))
-    wide.unpersist()
+        rows = list(pool.map(lambda r: recipe_step_counts(wide, r, n_input, groups[tuple(compared_columns(wide, r))]), RECIPES))
+    for cached in (wide, *groups.values()):
+        cached.unpersist()
     return spark.createDataFrame(
         rows,
         "recipe string, n_input bigint, n_after_dedup bigint, n_after_price bigint, "
@@ -425,12 +452,12 @@ def cleaning_recipe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles of the clean-listing columns as the price model sees them."""
-    return feature_roles(stored_clean(spark, data_dir).drop("id"), PRICE, "integer")
+    return feature_roles(current_clean(spark, data_dir).drop("id"), PRICE, "integer")
 
 
 def assign_listing_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five contiguous folds of the clean listings in id order."""
-    return assign_kfold(stored_clean(spark, data_dir), "id", 5)
+    return assign_kfold(current_clean(spark, data_dir), "id", 5)
 
 
 SNAPSHOT_SCHEMA = [f for f in S.CLEAN_LISTINGS.fields if f.name != "id"]
@@ -485,7 +512,7 @@ def price_feature_matrix(clean_df: DataFrame) -> DataFrame:
 
 def prepare_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model's feature matrix over the stored clean listings."""
-    return price_feature_matrix(stored_clean(spark, data_dir))
+    return price_feature_matrix(current_clean(spark, data_dir))
 
 
 def notebook_b_feature_matrix(clean_df: DataFrame) -> DataFrame:
@@ -504,7 +531,7 @@ def notebook_b_feature_matrix(clean_df: DataFrame) -> DataFrame:
 
 def listing_features_notebook_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing features of the notebook_b variant over the stored clean listings."""
-    return notebook_b_feature_matrix(stored_clean(spark, data_dir))
+    return notebook_b_feature_matrix(current_clean(spark, data_dir))
 
 
 def notebook_a_feature_matrix(rows: DataFrame) -> DataFrame:
@@ -537,7 +564,7 @@ def notebook_a_feature_matrix(rows: DataFrame) -> DataFrame:
 
 def listing_features_notebook_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing features of the notebook_a variant over its cleaning recipe's rows."""
-    rows = clean_steps(stored_wide(spark, data_dir), NOTEBOOK_A).result
+    rows = clean_steps(current_wide(spark, data_dir), NOTEBOOK_A).result
     return notebook_a_feature_matrix(rows)
 
 

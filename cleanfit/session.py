@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Spark's own subfolder of the checkpoint folder, a UUID.
+_SESSION_FOLDER = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
+
 def build_session(master: str = "local[*]", app_name: str = "cleanfit", **conf) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
@@ -49,11 +54,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def storage_root(spark: SparkSession) -> str:
     """Root under which jobs store their tables, snapshots, models and stream state.
 
-    It is the session's checkpoint folder (shared by all executors on a cluster);
-    when none is set, one is named under the SQL warehouse folder first, so the
-    root never changes within a session.
+    It lies in the folder named for checkpoints, which all executors share. Spark adds
+    a new random subfolder to that one in each session; the root stands beside it, so a
+    later session finds what an earlier one stored.
     """
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/cleanfit"
+    folder = ensure_checkpoint_dir(spark).rstrip("/")
+    parent, _, last = folder.rpartition("/")
+    return (parent if _SESSION_FOLDER.fullmatch(last) else folder) + "/cleanfit"
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:

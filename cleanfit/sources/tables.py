@@ -31,13 +31,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.exists(d):
-        fs.delete(d, False)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise IOError(f"could not move {src} to {dst}")
+    """Move a file, taking the place of an existing one in the same step."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, src)
+    source, target = (jvm.org.apache.hadoop.fs.Path(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(p)).toString()) for p in (src, dst))
+    fs.mkdirs(target.getParent())
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
