@@ -82,16 +82,18 @@ def block_keys(grams: np.ndarray, edges: np.ndarray, sums: np.ndarray, similarit
 
     A set of class k is dealt once as a possible smaller partner and once as the larger
     partner of sets of class k - 1. A few blocks are spare, because a block may be empty
-    in both sets: only a set with more empty blocks than spare ones gives keys for them.
+    in both sets. Two sets with more empty blocks than spare ones might share no other
+    block; such sparse sets give keys for their first elements too.
     """
     sizes = np.diff(edges)
     row = np.repeat(np.arange(len(sizes)), sizes)
     keys, rows = [], []
+    sparse = np.zeros(len(sizes), bool)
     for step in (0, 1):
         kind = similarity.size_class(sizes) - step
         valid = (kind >= 0) & (sizes > 0)
         needed = similarity.most_differences(np.maximum(kind, 0)) + 1
-        spare = 1 + needed // 30
+        spare = 2 + needed // 12
         # One block means that linked sets are equal, which needs no search.
         valid &= needed > 1
         blocks = np.where(valid, needed + spare, 1)
@@ -105,11 +107,13 @@ def block_keys(grams: np.ndarray, edges: np.ndarray, sums: np.ndarray, similarit
         keys.append(found[use])
         rows.append(row[first][use])
         filled = np.bincount(row[first], minlength=len(sizes))
-        for i in np.flatnonzero(valid & (blocks - filled > spare)):
-            inside = first[np.searchsorted(row[first], i) : np.searchsorted(row[first], i, side="right")]
-            empty = np.setdiff1d(np.arange(blocks[i]), place[inside]).astype(np.uint64)
-            keys.append(mix(mix(salt[i] + empty)))
-            rows.append(np.full(len(empty), i))
+        sparse |= valid & (blocks - filled > spare)
+    # Of a sparse set's elements in hash order, the first few must meet those of any
+    # linked set, since too few elements are left for the overlap.
+    length = np.where(sparse, sizes + 1 - -(-similarity.percent * sizes // 100), 0)
+    at = np.arange(length.sum()) + np.repeat(edges[:-1] - np.cumsum(length) + length, length)
+    keys.append(mix(mix(grams[at])))
+    rows.append(np.repeat(np.arange(len(sizes)), length))
     return np.concatenate(keys), np.concatenate(rows)
 
 
