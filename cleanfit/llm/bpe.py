@@ -25,7 +25,7 @@ SLICE_BYTES = 4_000_000
 WINDOW = 32
 MEAN_CHUNK = 2048
 #: Words that a worker keeps encoded; it starts afresh beyond this.
-MEMO_WORDS = 3_000_000
+MEMO_WORDS = 1_000_000
 
 
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -64,17 +64,22 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 16)
     that hold about `limit` bytes of text. Null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.fill_null("").cast(pa.large_string())
+    if column.null_count:
+        column = column.fill_null("")
     if not len(column):
         return
+    # The buffers are read in place: a batch of long texts is not copied.
     _, offset_buffer, data_buffer = column.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[column.offset : column.offset + len(column) + 1]
+    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(offset_buffer, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
         end = min(row + rows, max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    # Workers outlive their tasks and would hold on to the memory of earlier batches.
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
