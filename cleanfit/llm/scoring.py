@@ -33,8 +33,8 @@ CONTEXT = (0.8, 50.0)
 WORDS = (0.7, 10.0)
 BYTES = (0.5, 1.0)
 BURN_IN, SAMPLES = 2, 3
-BUCKET_TOKENS = 4_000_000
-FLUSH_TOKENS, FLUSH_ROWS = 2_000_000, 1 << 15
+BUCKET_TOKENS = 2_000_000
+FLUSH_TOKENS, FLUSH_ROWS = 1_000_000, 1 << 15
 _EXACT = 48
 _WORD_END = 256
 _CONTEXTS = 1 << 16
@@ -167,7 +167,7 @@ def _count_symbols(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
     Both tables have a fixed greatest size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = np.zeros(_CONTEXTS * 257, np.int64)
+        symbols, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         contexts = np.zeros(_CONTEXTS, np.int64)
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
@@ -178,12 +178,13 @@ def _count_symbols(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
                 within[ends] -= 1
                 within = np.cumsum(within[:-1]).astype(bool)
                 keys = np.concatenate([(257 * inside + _lower(data))[within], 257 * final + _WORD_END, np.full(len(offsets) - 1, _WORD_END)])
-                found, times = np.unique(keys, return_counts=True)
-                symbols[found] += times
+                found, more = np.unique(keys, return_counts=True)
+                symbols, which = np.unique(np.concatenate([symbols, found]), return_inverse=True)
+                times = np.bincount(which, np.concatenate([times, more])).astype(np.int64)
                 contexts += np.bincount(tokenise(data, offsets, None).context, minlength=_CONTEXTS)
-        for kind, counts in enumerate((symbols, contexts)):
-            at = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_pydict({"kind": np.full(len(at), kind, np.int32), "at": at, "n": counts[at]})
+        seen = np.flatnonzero(contexts)
+        for kind, (at, n) in enumerate(((symbols, times), (seen, contexts[seen]))):
+            yield pa.RecordBatch.from_pydict({"kind": np.full(len(at), kind, np.int32), "at": at, "n": n})
 
     found = docs.select(text).mapInArrow(run, "kind int, at long, n long").groupBy("kind", "at").agg(F.sum("n").alias("n")).toPandas()
     out = []
@@ -201,7 +202,7 @@ def _pack(docs: DataFrame, key: str, text: str, learn: Column, spelling: np.ndar
     """All tokens by bucket: a row for each bucket and some thousand documents.
 
     Tokens are ordered by word, so a word's hash and spelling are stored once. The highest
-    bit of `row` marks documents to learn from. The first bucket's row holds the keys.
+    bit of `row` marks documents to learn from. The first bucket's row holds the keys and numbers of tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spelling)
 
@@ -219,7 +220,8 @@ def _pack(docs: DataFrame, key: str, text: str, learn: Column, spelling: np.ndar
         groups = np.searchsorted(first, edges)
         context, marked = context[order].astype(np.uint16), marked[order].astype(np.uint16)
         columns = (word[first], spelled[order][first], times.astype(np.uint32))
-        name, keys = uuid.uuid4().hex, np.concatenate([k for _, k, _ in parts]).tobytes()
+        keys = np.concatenate([k for _, k, _ in parts])
+        name, keys = uuid.uuid4().hex, np.concatenate([keys, np.bincount(row, minlength=len(keys))]).tobytes()
         rows = []
         for b in range(buckets):
             if b == 0 or edges[b + 1] > edges[b]:
@@ -327,14 +329,7 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                bucket = Bucket(row)
-                found = [(-1, 0, int((bucket.seen > 0).sum()))]
-                for sample, (tables, sent, upper) in enumerate(bucket.samples(row["bucket"], buckets, contexts.value)):
-                    count = np.bincount(bucket.context, tables, _CONTEXTS).astype(np.int64)
-                    found += [(sample, int(at), int(count[at])) for at in np.flatnonzero(count)]
-                    found.append((sample, _CONTEXTS, int(upper.sum())))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["sample", "at", "n"])
+                yield _bucket_totals(batch.slice(i, 1).to_pylist()[0], buckets, contexts.value)
 
     rows = gathered.mapInArrow(totals, "sample long, at long, n long").groupBy("sample", "at").agg(F.sum("n").alias("n")).toPandas()
     seated = np.zeros((SAMPLES + 1, _CONTEXTS + 1), np.int64)
@@ -345,19 +340,17 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield _bucket_scores(Bucket(row), row["bucket"], buckets, contexts.value, tables_of.value)
+                yield _bucket_scores(batch.slice(i, 1).to_pylist()[0], buckets, contexts.value, tables_of.value)
 
     def combine(table: pa.Table) -> pa.Table:
-        keys = next(np.frombuffer(k, np.int64) for k in table["keys"].to_pylist() if k is not None)
-        sums = np.zeros((4, len(keys)))
+        keys, count = next(np.frombuffer(k, np.int64) for k in table["keys"].to_pylist() if k is not None).reshape(2, -1)
+        sums = np.zeros((3, len(keys)))
         for at, values in zip(table["row"].to_pylist(), table["sums"].to_pylist()):
-            sums[:, np.frombuffer(at, np.uint16)] += np.frombuffer(values, np.float32).reshape(4, -1)
-        count = sums[0].round().astype(np.int64)
-        base = sums[2] - count * np.log10(train_tokens + vocabulary + 1)
+            sums[:, np.frombuffer(at, np.uint16)] += np.frombuffer(values, np.float32).reshape(3, -1)
+        base = sums[1] - count * np.log10(train_tokens + vocabulary + 1)
         return pa.table({
-            key: pa.array(keys, mask=keys == np.iinfo(np.int64).min), "n_tokens": count, "n_known": sums[1].round().astype(np.int64),
-            "train_tokens": np.full(len(keys), train_tokens), "base_score": base, "score": sums[3],
+            key: pa.array(keys, mask=keys == np.iinfo(np.int64).min), "n_tokens": count, "n_known": sums[0].round().astype(np.int64),
+            "train_tokens": np.full(len(keys), train_tokens), "base_score": base, "score": sums[2],
         })
 
     parts = gathered.mapInArrow(scores, "flush string, keys binary, row binary, sums binary")
@@ -365,11 +358,23 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     return parts.groupBy("flush").applyInArrow(combine, schema)
 
 
-def _bucket_scores(bucket: Bucket, seed: int, buckets: int, customers: np.ndarray, seated: np.ndarray) -> pa.RecordBatch:
+def _bucket_totals(row: dict, buckets: int, customers: np.ndarray) -> pa.RecordBatch:
+    """This bucket's words seen in learning, and for every sample its tables by context."""
+    bucket = Bucket(row)
+    found = [(-1, 0, int((bucket.seen > 0).sum()))]
+    for sample, (tables, _, upper) in enumerate(bucket.samples(row["bucket"], buckets, customers)):
+        count = np.bincount(bucket.context, tables, _CONTEXTS).astype(np.int64)
+        found += [(sample, int(at), int(count[at])) for at in np.flatnonzero(count)]
+        found.append((sample, _CONTEXTS, int(upper.sum())))
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["sample", "at", "n"])
+
+
+def _bucket_scores(row: dict, buckets: int, customers: np.ndarray, seated: np.ndarray) -> pa.RecordBatch:
     """For every group of documents, sums over this bucket's tokens for each document:
-    tokens, known tokens, log10(count + 1) and log10 probability."""
+    known tokens, log10(count + 1) and log10 probability."""
+    bucket = Bucket(row)
     parents, seats = [], []
-    for sample, (tables, sent, upper) in enumerate(bucket.samples(seed, buckets, customers)):
+    for sample, (tables, sent, upper) in enumerate(bucket.samples(row["bucket"], buckets, customers)):
         everyone = seated[sample, :-1].sum() + WORDS[1]
         new = WORDS[1] + WORDS[0] * seated[sample, -1]
         parents.append((sent - WORDS[0] * upper + new * bucket.base) / everyone)
@@ -387,9 +392,9 @@ def _bucket_scores(bucket: Bucket, seed: int, buckets: int, customers: np.ndarra
             chance += rest[sample, context] * parents[sample, word]
             chance[met] += seats[sample, at[met]] / (customers[context[met]] + CONTEXT[1])
         seen = bucket.seen[word]
-        values = (np.ones(len(pair)), seen > 0, np.log10(seen + 1.0), np.log10(np.maximum(chance / len(parents), 1e-300)))
+        values = (seen > 0, np.log10(seen + 1.0), np.log10(np.maximum(chance / len(parents), 1e-300)))
         sums = np.stack([np.bincount(row, v, FLUSH_ROWS) for v in values])
-        rows = np.flatnonzero(sums[0])
+        rows = np.flatnonzero(np.bincount(row, minlength=FLUSH_ROWS))
         out.append((segment[0], segment[1], rows.astype(np.uint16).tobytes(), sums[:, rows].astype(np.float32).tobytes()))
     kinds = [pa.string(), *[pa.binary()] * 3]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["flush", "keys", "row", "sums"])
