@@ -1,10 +1,11 @@
-"""Licence notices in documents, found paragraph by paragraph.
-
-A logistic regression over hashed word unigrams and bigrams gives each paragraph a
-probability for every licence family and for none of them. It is trained on the notices
-below, cut and set in other text at random, and on paragraphs of the corpus; its
-probabilities are calibrated on examples kept back. A prediction counts only if enough
-of a notice's word pairs are in the paragraph.
+"""Licence notices in documents, also wrapped over lines or several in one paragraph.
+
+A paragraph is a run of lines with words. Each stretch of it that holds enough of a
+notice's word pairs, within twice the notice's length, is classified: a logistic
+regression over hashed word unigrams and bigrams gives it a probability for every licence
+family and for none of them. The regression is trained on the notices below, cut and set
+in other text at random, and on lines of the corpus; its probabilities are calibrated on
+examples kept back. Of stretches that overlap, the one nearest to its notice counts.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanfit.llm.words import hashed_words, mix, text_slices
+from cleanfit.llm.words import hashed_words, mix, text_slices, word_spans
 
 #: Usual notices of each licence family, by SPDX identifier.
 NOTICES = {
@@ -37,6 +38,7 @@ NOTICES = {
     ),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License, either version 2 of the License, or any later version.",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
     ),
     "LGPL-3.0": (
@@ -74,21 +76,32 @@ NOTICES = {
 }
 UNKNOWN = "none"
 FEATURES = 1 << 15
-#: Least share of a notice's word pairs that must be in the paragraph.
+#: Least share of a notice's word pairs that must be in a stretch of text.
 MIN_CONTAINMENT = 0.6
+#: Most words of its lines that are given before and after a notice.
+AROUND = 50
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 
 
-def paragraph_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of every paragraph (line), without punctuation; the paragraphs' first
-    words, their byte offsets and their rows."""
+def line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of every line, without punctuation; the lines' first words, their byte
+    offsets and their rows."""
     edges = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
     edges = edges if len(edges) > 1 else np.zeros(2, np.int64)
     words, first = hashed_words(np.where(_PUNCTUATION[data], np.uint8(32), data), edges)
     return words, first, edges, np.searchsorted(offsets, edges[:-1], side="right") - 1
 
 
+def paragraphs(first: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """First word of every paragraph, with the total at the end, from those of the lines.
+    A line without words, such as an empty one within a comment, ends a paragraph."""
+    filled = np.diff(first) > 0
+    begins = filled.copy()
+    begins[1:] &= ~filled[:-1] | (row[1:] != row[:-1])
+    return np.append(first[:-1][begins], first[-1])
+
+
 def word_pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Hash of each word with the next in its paragraph; 0 for the last."""
     pairs = np.zeros(len(words), np.uint64)
@@ -121,7 +134,7 @@ class LicenceModel:
         for family, texts in NOTICES.items():
             for text in texts:
                 _, data, offsets = next(text_slices(pa.array([text])))
-                words, first, *_ = paragraph_words(data, offsets)
+                words, first, *_ = line_words(data, offsets)
                 self.notices.append((self.families.index(family), np.unique(word_pairs(words, first)[:-1])))
 
     def scores(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -134,23 +147,47 @@ class LicenceModel:
         """The largest share of a notice's word pairs found among `pairs`."""
         return max(float(np.isin(notice, pairs).mean()) for own, notice in self.notices if own == family)
 
+    def stretches(self, pairs: np.ndarray, first: np.ndarray) -> list[tuple[float, int, int, int, int]]:
+        """(containment, notice's size, first word, end, family) of all stretches that may be a notice."""
+        hits = np.flatnonzero(np.isin(pairs, np.concatenate([notice for _, notice in self.notices])))
+        ends = first[np.searchsorted(first, hits, side="right")]
+        out = []
+        for family, notice in self.notices:
+            own = np.isin(pairs[hits], notice)
+            at = hits[own]
+            until = np.searchsorted(at, np.minimum(at + 2 * len(notice), ends[own]))
+            for i in np.flatnonzero(until - np.arange(len(at)) >= MIN_CONTAINMENT * len(notice) - 1e-9):
+                kinds, new = np.unique(pairs[at[i : until[i]]], return_index=True)
+                if len(kinds) / len(notice) >= MIN_CONTAINMENT:
+                    out.append((len(kinds) / len(notice), len(notice), int(at[i]), int(at[i + new.max()]) + 2, family))
+        return out
+
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, str, float, float]]:
         """(row, place, start, end, family, probability, containment) of each notice."""
-        words, first, edges, row = paragraph_words(data, offsets)
+        words, first, edges, row = line_words(data, offsets)
         if not len(words):
             return []
-        chance = softmax(self.scores(words, first) / self.temperature)
-        best = chance.argmax(1)
-        pairs = word_pairs(words, first)
-        out = []
-        for i in np.flatnonzero(best < len(self.families)):
-            # Families that word their notices alike are told apart by the notices.
-            likely = np.flatnonzero(chance[i, :-1] >= 0.1 * chance[i, best[i]])
-            shared, _, best[i] = max((self.containment(pairs[first[i] : first[i + 1]], k), chance[i, k], k) for k in likely)
-            if shared >= MIN_CONTAINMENT:
-                place = i - np.searchsorted(row, row[i])
-                out.append((int(row[i]), int(place), int(edges[i]), int(edges[i + 1]), self.families[best[i]], float(chance[i, best[i]]), shared))
-        return out
+        begins = paragraphs(first, row)
+        found = self.stretches(word_pairs(words, begins), begins)
+        if not found:
+            return []
+        sizes = np.cumsum([0, *(end - start for _, _, start, end, _ in found)])
+        chance = softmax(self.scores(np.concatenate([words[start:end] for _, _, start, end, _ in found]), sizes) / self.temperature)
+        taken, out = np.zeros(len(words), bool), []
+        starts, ends, _ = word_spans(np.where(_PUNCTUATION[data], np.uint8(32), data), edges)
+        # Families that word their notices alike are told apart by the notices.
+        for i in sorted(range(len(found)), key=lambda i: (-found[i][0], -found[i][1], found[i][3] - found[i][2], found[i][2])):
+            shared, _, start, end, family = found[i]
+            best = chance[i].argmax()
+            if best == len(self.families) or chance[i, family] < 0.1 * chance[i, best] or taken[start:end].any():
+                continue
+            taken[start:end] = True
+            top, bottom = np.searchsorted(first, [start, end - 1], side="right") - 1
+            left = edges[top] if start - AROUND <= first[top] else starts[start - AROUND]
+            right = edges[bottom + 1] if end + AROUND >= first[bottom + 1] else ends[end + AROUND]
+            place = top - np.searchsorted(row, row[top])
+            out.append((int(row[top]), int(place), int(left), int(right), self.families[family], float(chance[i, family]), shared))
+        return sorted(out)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -183,14 +220,14 @@ def fit(others: list[str], each: int = 60, steps: int = 150, seed: int = 5) -> L
     clean = []
     for text in others:
         _, data, offsets = next(text_slices(pa.array([text])))
-        words, first, *_ = paragraph_words(data, offsets)
+        words, first, *_ = line_words(data, offsets)
         pairs = word_pairs(words, first)
         if len(words) and max(model.containment(pairs, k) for k in range(len(NOTICES))) < MIN_CONTAINMENT / 2:
             clean.append(text.replace("\n", " "))
     random = np.random.default_rng(seed)
     texts, labels = _examples(clean, random, each)
     _, data, offsets = next(text_slices(pa.array(texts), 1 << 40))
-    words, first, *_ = paragraph_words(data, offsets)
+    words, first, *_ = line_words(data, offsets)
     truth = np.eye(len(NOTICES) + 1, dtype=np.float32)[labels]
     kept = random.random(len(labels)) < 0.2
     share = np.where(kept, 0, 1 / np.maximum(1, np.bincount(labels, ~kept))[labels]).astype(np.float32)[:, None]
@@ -228,8 +265,9 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", paragraphs:
 
 
 def find_notices(docs: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each paragraph that is a licence notice: the key, `place` (line number
-    from 0), `licence`, `probability`, `containment` and `notice`, the paragraph.
+    """One row for each licence notice: the key, `place` (number of its first line, from
+    0), `licence`, `probability`, `containment` and `notice`, the lines that hold it, cut
+    to 50 words before and after it.
 
     Null, empty and other texts without a notice give no row. Repeated rows give repeated
     results. Other columns are not read.
