@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanfit.llm import bpe, decontaminate, language, licences, lines, ngram_join, scoring, topk, warc
+from cleanfit.llm import bpe, decontaminate, filter_audit, language, licences, lines, ngram_join, quality, scoring, topk, warc
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,17 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All licence notices in the documents, with the licence that each names."""
     docs = read_table(spark, data_dir, "documents")
     return licences.find_notices(docs, licences.train(docs))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes, language by language, in every order."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality. Documents in one of three parts
+    by key hash are held out: they are scored but not learned from."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = quality.score(docs, quality.train(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

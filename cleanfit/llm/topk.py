@@ -23,15 +23,15 @@ SHARD_VECTORS = 16_384
 GROUP_QUERIES = 8_192
 
 
-def quantised(vectors: DataFrame, is_query: Column, key: str, vector: str, scale: int) -> DataFrame:
-    """Vectors as integers floor(scale * x): `key`, `weights` and `wanted` for queries.
+def quantised(vectors: DataFrame, is_query: Column, key: str, vector: str, scale: int, *columns: Column) -> DataFrame:
+    """Vectors as integers floor(scale * x): `key`, `weights`, `wanted` for queries, and `columns`.
     Null keys and vectors, and vectors that hold a null or a number that isn't finite,
     are left out."""
     exact = F.transform(vector, lambda x: x.cast("double"))
     usable = F.forall(exact, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).where(usable)
     weights = F.transform(exact, lambda x: F.floor(x * scale).cast("long"))
-    return rows.select(F.col(key).alias("key"), weights.alias("weights"), F.coalesce(is_query, F.lit(False)).alias("wanted"))
+    return rows.select(F.col(key).alias("key"), weights.alias("weights"), F.coalesce(is_query, F.lit(False)).alias("wanted"), *columns)
 
 
 def matrix(rows: pd.Series, width: int) -> np.ndarray:
