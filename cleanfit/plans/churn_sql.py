@@ -98,3 +98,39 @@ sizes AS (
 ),
 bounds AS (SELECT target, f, sum(size) OVER (PARTITION BY target ORDER BY f) AS hi FROM sizes)
 SELECT id, target, CAST(min(f) AS INTEGER) AS fold FROM pos JOIN bounds USING (target) WHERE p < hi GROUP BY id, target"""
+
+# Text columns that hold categories, and the columns that tell contracts apart.
+_CATEGORIES = (
+    "type", "paperless_billing", "payment_method", "internet_service", "online_security", "online_backup", "device_protection",
+    "tech_support", "streaming_tv", "streaming_movies", "gender", "partner", "dependents", "multiple_lines",
+)
+_NUMBERS = ("monthly_charges", "total_charges")
+_REST = ("customer_id", "begin_date", "end_date", "senior_citizen", "target")
+
+
+def _tidied(column: str) -> str:
+    return f"nullif(trim(regexp_replace({column}, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')), '') AS {column}"
+
+
+def _spelling(column: str) -> str:
+    return (
+        f"spell_{column} AS (SELECT lower({column}) AS folded, {column} AS best FROM tidy WHERE {column} IS NOT NULL GROUP BY {column} "
+        f"QUALIFY row_number() OVER (PARTITION BY lower({column}) ORDER BY count(*) DESC, {column}) = 1)"
+    )
+
+
+_NUMBER_COLUMNS = ", ".join(f"{_nan(c)} AS {c}" for c in _NUMBERS)
+_COMPARED = ", ".join((*_CATEGORIES, *_NUMBERS, *_REST))
+_SPELLED = ", ".join(f"spell_{c}.best AS {c}" for c in _CATEGORIES)
+
+CLEAN_CHURN_USERS = f"""WITH tidy AS (SELECT id, {", ".join(map(_tidied, _CATEGORIES))}, {_NUMBER_COLUMNS}, {", ".join(_REST)} FROM users_churn),
+{", ".join(map(_spelling, _CATEGORIES))},
+unified AS (
+  SELECT tidy.id, {_SPELLED}, {", ".join((*_NUMBERS, *_REST))} FROM tidy
+  {" ".join(f"LEFT JOIN spell_{c} ON spell_{c}.folded = lower(tidy.{c})" for c in _CATEGORIES)}
+),
+contracts AS (SELECT min(id) AS id, {_COMPARED} FROM unified GROUP BY {_COMPARED})
+SELECT id, customer_id, begin_date, end_date, type, paperless_billing, payment_method, monthly_charges, total_charges, internet_service,
+       online_security, online_backup, device_protection, tech_support, streaming_tv, streaming_movies, gender, senior_citizen,
+       partner, dependents, multiple_lines, target
+FROM contracts WHERE (target = 1) = (end_date IS NOT NULL)"""

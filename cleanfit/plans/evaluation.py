@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleanfit.operators.metrics import classification_metrics, fold_means, regression_metrics
+from cleanfit.operators.metrics import best_thresholds, classification_metrics, fold_means, regression_metrics
 from cleanfit.plans.listings import store_for
 from cleanfit.sources import schemas as S
 from cleanfit.sources.snapshot import write_json_report
@@ -55,3 +55,10 @@ def churn_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, data_dir)
     write_json_report(out.orderBy("run_id"), store.path("reports", "churn_cv_summary.json"))
     return out
+
+
+def choose_churn_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each churn run the score from which on labelling customers as leaving gives the
+    best F1, beside the F1 of the fixed threshold that scoring uses."""
+    predictions = read_input(spark, data_dir, "churn_predictions", S.CHURN_PREDICTIONS).distinct()
+    return best_thresholds(predictions, "target", "score", ["run_id"])

@@ -63,3 +63,27 @@ FROM ({REGRESSION_METRICS_BY_FOLD}) GROUP BY run_id"""
 CHURN_CV_SUMMARY = f"""SELECT run_id, CAST(count(*) FILTER (WHERE n > 0) AS BIGINT) AS n_folds,
        round_even(avg(f1), 2) AS test_f1, round_even(avg(roc_auc), 2) AS test_roc_auc
 FROM ({CLASSIFICATION_METRICS_BY_FOLD}) GROUP BY run_id"""
+
+CHOOSE_CHURN_THRESHOLD = """WITH d AS (SELECT DISTINCT * FROM churn_predictions),
+u AS (SELECT run_id, target, score FROM d WHERE score IS NOT NULL AND lower(CAST(score AS VARCHAR)) NOT LIKE '%nan'),
+c AS (
+  SELECT t.run_id, t.score AS threshold,
+         count(*) FILTER (WHERE u.score >= t.score AND u.target = 1) AS tp,
+         count(*) FILTER (WHERE u.score >= t.score AND u.target <> 1) AS fp,
+         count(*) FILTER (WHERE u.score < t.score AND u.target = 1) AS fn
+  FROM (SELECT DISTINCT run_id, score FROM u) t JOIN u USING (run_id) GROUP BY t.run_id, t.score
+),
+f AS (
+  SELECT run_id, threshold, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS prec, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS rec
+  FROM c
+),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) AS place FROM f) WHERE place = 1),
+h AS (
+  SELECT run_id, count(*) AS n, count(*) FILTER (WHERE score > 0.5 AND target = 1) AS tp,
+         count(*) FILTER (WHERE score > 0.5) + count(*) FILTER (WHERE target = 1) AS marked
+  FROM u GROUP BY run_id
+)
+SELECT r.run_id, coalesce(h.n, 0) AS n, threshold, f1, prec AS precision, rec AS recall,
+       CASE WHEN marked IS NULL THEN NULL WHEN marked > 0 THEN 2 * tp / marked ELSE 0 END AS f1_at_half
+FROM (SELECT DISTINCT run_id FROM d) r LEFT JOIN best USING (run_id) LEFT JOIN h USING (run_id)"""

@@ -32,7 +32,7 @@ def _close(a, b):
 
 def test_prepare_price_features(spark, sf001):
     got = _as_long(listings.prepare_price_features(spark, sf001))
-    clean = listings.store_for(spark, sf001).read(listings.CLEAN_TABLE).toPandas()
+    clean = listings.current_clean(spark, sf001).toPandas()
     ints = ["floor", "apartment", "rooms", "studio", "build_year", "build_type", "flats_count", "floors_total", "has_elevator"]
     binary = [c for c in ints if clean[c].nunique() == 2]
     cats = [c for c in ints if c not in binary]
@@ -48,7 +48,7 @@ def test_prepare_price_features(spark, sf001):
 
 def test_notebook_b_features(spark, sf001):
     got = _as_long(listings.listing_features_notebook_b(spark, sf001))
-    clean = listings.store_for(spark, sf001).read(listings.CLEAN_TABLE).toPandas()
+    clean = listings.current_clean(spark, sf001).toPandas()
     ints = ["floor", "apartment", "rooms", "studio", "build_year", "build_type", "flats_count", "floors_total", "has_elevator"]
     cats = [c for c in ints if clean[c].nunique() != 2]
     nums = ["kitchen_area", "living_area", "total_area", "latitude", "longitude", "ceiling_height"]

@@ -87,11 +87,13 @@ def test_exact_fences_store_and_cache_nothing(spark, sf001):
 
     def left_behind():
         tables = {name: list_names(spark, f"{folder}/{name}") for name in list_names(spark, folder)}
-        return spark.sparkContext._jsc.getPersistentRDDs().size(), tables
+        return set(spark.sparkContext._jsc.getPersistentRDDs().keySet()), tables
 
-    before = left_behind()
+    cached, tables = left_behind()
     assert listings.iqr_fences(spark, sf001).count() == 13
-    assert left_behind() == before
+    # Datasets of earlier jobs may be freed meanwhile, but none may be added.
+    after, same_tables = left_behind()
+    assert after <= cached and same_tables == tables
 
 
 def test_misspelt_column_in_a_recipe_is_an_error(spark, sf001):
