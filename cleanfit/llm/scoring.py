@@ -1,16 +1,17 @@
 """Perplexity of documents under a hierarchical Pitman-Yor language model.
 
-Words sit in restaurants. There is one for each context, the last two bytes of the word
-before; all of these share one parent, the restaurant of words without context. New
-words are spelled: byte restaurants for the last two bytes share parents for the last
-byte, and these a common root. In each restaurant the customers of a dish sit at tables,
+Words sit in restaurants. There is one for each context, the word before, told apart by 16
+bits of its hash, so that rare words may share one; all of these share one parent, the
+restaurant of words without context. New words are spelled: byte restaurants for the last
+two bytes share parents for the last byte, and these a common root. In each restaurant the customers of a dish sit at tables,
 and every table sends a customer to the parent. Gibbs sampling draws the number of
 tables of every dish again and again, given all others; predictive probabilities are
 averaged over the samples.
 
-Words are dealt to buckets by hash, with all their occurrences, so a bucket samples its
-dishes on its own. Only the tables' totals for each context are shared, and there are at
-most 65,536 contexts.
+Words are dealt to buckets by hash, with all their occurrences. A bucket samples its dishes
+given the tables' totals of all buckets, which are summed after every sweep; there is one
+total for each of at most 65,536 contexts. What is drawn for a word in a context depends on
+their hashes, so the number of buckets has no influence on the scores.
 """
 
 from __future__ import annotations
@@ -32,12 +33,14 @@ from cleanfit.llm.words import FOLDED_CODES, mix, running_hash, text_slices, wor
 CONTEXT = (0.8, 50.0)
 WORDS = (0.7, 10.0)
 BYTES = (0.5, 1.0)
-BURN_IN, SAMPLES = 2, 3
+BURN_IN, SAMPLES = 1, 2
 BUCKET_TOKENS = 2_000_000
-FLUSH_TOKENS, FLUSH_ROWS = 1_000_000, 1 << 15
+FLUSH_TOKENS, FLUSH_ROWS = 600_000, 1 << 15
 _EXACT = 48
 _WORD_END = 256
 _CONTEXTS = 1 << 16
+#: What a bucket adds to a document: known tokens, logarithms of counts, and of probabilities.
+_SUMS = np.dtype([("known", "<u4"), ("base", "<f8"), ("score", "<f4")])
 
 
 @lru_cache(maxsize=4)
@@ -52,13 +55,16 @@ def _stirling(discount: float) -> np.ndarray:
     return table
 
 
-def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator | np.ndarray) -> np.ndarray:
     """Draw each dish's number of tables, given its customers and `weight`, the pull of a
     new table: (strength + discount * all tables) times the parent's probability.
 
-    Up to 48 customers the conditional distribution is exact. Later customers are seated
-    in growing groups, within which the chance of a new table is held constant.
+    `random` is a generator, or a number from 0 to 1 for each dish. Up to 48 customers the
+    conditional distribution is exact. Later customers are seated in growing groups, which
+    get the tables to be expected of them, rounded up or down at random.
     """
+    if isinstance(random, np.random.Generator):
+        random = random.random(len(customers))
     tables = np.minimum(customers, 1).astype(np.int64)
     first = np.minimum(customers, _EXACT)
     order = np.argsort(first, kind="stable")
@@ -69,13 +75,14 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, rand
             t = np.arange(1, n + 1)
             mass = logs[n, 1 : n + 1] + t * np.log(weight[part, None])
             mass = np.cumsum(np.exp(mass - mass.max(1, keepdims=True)), axis=1)
-            tables[part] = 1 + (mass < random.random((len(part), 1)) * mass[:, -1:]).sum(1)
+            tables[part] = 1 + (mass < random[part, None] * mass[:, -1:]).sum(1)
     seated = _EXACT
     more = np.flatnonzero(customers > seated)
     while len(more):
         group = np.minimum(customers[more], seated + seated // 4) - seated
         chance = weight[more] / (weight[more] + seated + group / 2 - discount * tables[more])
-        tables[more] += random.binomial(group, np.clip(chance, 0, 1))
+        random = (random + 0.6180339887) % 1
+        tables[more] += np.floor(group * np.clip(chance, 0, 1) + random[more]).astype(np.int64)
         seated += seated // 4
         more = more[customers[more] > seated]
     return tables
@@ -152,7 +159,7 @@ def tokenise(data: np.ndarray, offsets: np.ndarray, spelling: np.ndarray | None)
     stops = rows[1:] + np.arange(number)
     total = len(starts) + number
     word, context, spelled = np.zeros(total, np.uint64), np.zeros(total, np.int64), np.zeros(total, np.float32)
-    word[place], context[place] = hashes, final
+    word[place], context[place] = hashes, 1 + (hashes % np.uint64(_CONTEXTS - 1)).astype(np.int64)
     context = np.concatenate([np.zeros(min(1, total), np.int64), context[:-1]])
     context[(stops + 1)[:-1]] = 0
     if spelling is not None:
@@ -281,26 +288,31 @@ class Bucket:
         """Word and context of each occurrence, as one number."""
         return np.repeat(np.searchsorted(self.words, segment[2]), segment[4]) << 16 | segment[5]
 
-    def samples(self, seed: int, buckets: int, customers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Tables of each word in its contexts, its customers and its tables in the parent.
+    def sweeps(self, totals: list[np.ndarray], customers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each sweep the tables of each word in its contexts, and for each word its
+        customers and tables in the parent.
 
-        The chain needs the tables of other buckets too; this one stands for the others,
-        as words are dealt by hash. The same seed gives the same samples.
+        `totals` holds what all buckets gave in earlier sweeps: tables by context, and last
+        the parent's tables. One more sweep is made than there are totals.
         """
-        random = np.random.default_rng(seed)
-        tables = np.ones(len(self.keys), np.int64)
-        parent = np.maximum(self.seen, 0.1) / max(1, customers.sum())
-        for sweep in range(BURN_IN + SAMPLES):
-            everyone = np.minimum(np.bincount(self.context, tables, _CONTEXTS) * buckets, customers)
-            pull = CONTEXT[1] + CONTEXT[0] * everyone[self.context]
-            tables = draw_tables(self.counts, pull * parent[self.word], CONTEXT[0], random)
+        everyone = customers.sum()
+        parent = np.maximum(self.seen, 0.1) / max(1, everyone)
+        pairs = self.words[self.word] + np.uint64(3) * mix(self.context.astype(np.uint64))
+        for sweep in range(len(totals) + 1):
+            # Before the first sweep, half of the customers are taken to have opened tables.
+            known = totals[sweep - 1] if sweep else np.append(customers // 2, everyone // 8)
+            pull = CONTEXT[1] + CONTEXT[0] * known[self.context]
+            tables = draw_tables(self.counts, pull * parent[self.word], CONTEXT[0], _chances(pairs, sweep))
             sent = np.bincount(self.word, tables, len(self.words)).astype(np.int64)
-            new = WORDS[1] + WORDS[0] * buckets * max(1, (sent > 0).sum())
-            upper = draw_tables(sent, new * self.base, WORDS[0], random)
-            everyone = buckets * sent.sum() + WORDS[1]
-            parent = (sent - WORDS[0] * upper + (WORDS[1] + WORDS[0] * buckets * upper.sum()) * self.base) / everyone
-            if sweep >= BURN_IN:
-                yield tables, sent, upper
+            new = WORDS[1] + WORDS[0] * known[-1]
+            upper = draw_tables(sent, new * self.base, WORDS[0], _chances(self.words, sweep))
+            parent = (sent - WORDS[0] * upper + new * self.base) / (known[:-1].sum() + WORDS[1])
+            yield tables, sent, upper
+
+
+def _chances(hashes: np.ndarray, sweep: int) -> np.ndarray:
+    """A number from 0 to 1 for each hash, another one in every sweep."""
+    return (mix(hashes + np.uint64(2 * sweep + 1) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) / 2.0**53
 
 
 def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -326,27 +338,32 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     gathered = stored(packed.groupBy("bucket").applyInArrow(gather, f"bucket int, {lists}"), "word-buckets")
     contexts = docs.sparkSession.sparkContext.broadcast(customers)
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                yield _bucket_totals(batch.slice(i, 1).to_pylist()[0], buckets, contexts.value)
+    seated, vocabulary, train_tokens = [], 0, int(customers.sum())
+    for _ in range(BURN_IN + SAMPLES):
+
+        def totals(batches: Iterator[pa.RecordBatch], before: tuple = tuple(seated)) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(len(batch)):
+                    yield _bucket_totals(batch.slice(i, 1).to_pylist()[0], contexts.value, list(before))
 
-    rows = gathered.mapInArrow(totals, "sample long, at long, n long").groupBy("sample", "at").agg(F.sum("n").alias("n")).toPandas()
-    seated = np.zeros((SAMPLES + 1, _CONTEXTS + 1), np.int64)
-    seated[rows["sample"].to_numpy(np.int64), rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    vocabulary, train_tokens = int(seated[-1, 0]), int(customers.sum())
-    tables_of = docs.sparkSession.sparkContext.broadcast(seated[:SAMPLES])
+        rows = gathered.mapInArrow(totals, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+        found = np.zeros(_CONTEXTS + 2, np.int64)
+        found[rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+        vocabulary = int(found[-1])
+        seated.append(found[:-1])
+    tables_of = docs.sparkSession.sparkContext.broadcast(seated)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                yield _bucket_scores(batch.slice(i, 1).to_pylist()[0], buckets, contexts.value, tables_of.value)
+                yield _bucket_scores(batch.slice(i, 1).to_pylist()[0], contexts.value, tables_of.value)
 
     def combine(table: pa.Table) -> pa.Table:
         keys, count = next(np.frombuffer(k, np.int64) for k in table["keys"].to_pylist() if k is not None).reshape(2, -1)
         sums = np.zeros((3, len(keys)))
         for at, values in zip(table["row"].to_pylist(), table["sums"].to_pylist()):
-            sums[:, np.frombuffer(at, np.uint16)] += np.frombuffer(values, np.float32).reshape(3, -1)
+            part = np.frombuffer(values, _SUMS)
+            sums[:, np.frombuffer(at, np.uint16)] += [part["known"], part["base"], part["score"]]
         base = sums[1] - count * np.log10(train_tokens + vocabulary + 1)
         return pa.table({
             key: pa.array(keys, mask=keys == np.iinfo(np.int64).min), "n_tokens": count, "n_known": sums[0].round().astype(np.int64),
@@ -358,29 +375,26 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text: s
     return parts.groupBy("flush").applyInArrow(combine, schema)
 
 
-def _bucket_totals(row: dict, buckets: int, customers: np.ndarray) -> pa.RecordBatch:
-    """This bucket's words seen in learning, and for every sample its tables by context."""
+def _bucket_totals(row: dict, customers: np.ndarray, before: list[np.ndarray]) -> pa.RecordBatch:
+    """This bucket's tables by context after the next sweep, those of the parent, and the
+    number of words seen in learning."""
     bucket = Bucket(row)
-    found = [(-1, 0, int((bucket.seen > 0).sum()))]
-    for sample, (tables, _, upper) in enumerate(bucket.samples(row["bucket"], buckets, customers)):
-        count = np.bincount(bucket.context, tables, _CONTEXTS).astype(np.int64)
-        found += [(sample, int(at), int(count[at])) for at in np.flatnonzero(count)]
-        found.append((sample, _CONTEXTS, int(upper.sum())))
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["sample", "at", "n"])
+    *_, (tables, _, upper) = bucket.sweeps(before, customers)
+    count = np.bincount(bucket.context, tables, _CONTEXTS).astype(np.int64)
+    at = np.flatnonzero(count)
+    keys = np.concatenate([at, [_CONTEXTS, _CONTEXTS + 1]])
+    return pa.RecordBatch.from_pydict({"at": keys, "n": np.concatenate([count[at], [upper.sum(), (bucket.seen > 0).sum()]])})
 
 
-def _bucket_scores(row: dict, buckets: int, customers: np.ndarray, seated: np.ndarray) -> pa.RecordBatch:
-    """For every group of documents, sums over this bucket's tokens for each document:
-    known tokens, log10(count + 1) and log10 probability."""
+def _bucket_scores(row: dict, customers: np.ndarray, seated: list[np.ndarray]) -> pa.RecordBatch:
+    """For every group of documents, sums over this bucket's tokens for each document."""
     bucket = Bucket(row)
     parents, seats = [], []
-    for sample, (tables, sent, upper) in enumerate(bucket.samples(row["bucket"], buckets, customers)):
-        everyone = seated[sample, :-1].sum() + WORDS[1]
-        new = WORDS[1] + WORDS[0] * seated[sample, -1]
-        parents.append((sent - WORDS[0] * upper + new * bucket.base) / everyone)
+    for total, (tables, sent, upper) in list(zip(seated, bucket.sweeps(seated[:-1], customers)))[BURN_IN:]:
+        new = WORDS[1] + WORDS[0] * total[-1]
+        parents.append((sent - WORDS[0] * upper + new * bucket.base) / (total[:-1].sum() + WORDS[1]))
         seats.append(bucket.counts - CONTEXT[0] * tables)
-    parents, seats = np.array(parents), np.array(seats)
-    rest = (CONTEXT[1] + CONTEXT[0] * seated[:, :-1]) / (customers + CONTEXT[1])
+    rest = [(CONTEXT[1] + CONTEXT[0] * total[:-1]) / (customers + CONTEXT[1]) for total in seated[BURN_IN:]]
     out = []
     for segment in bucket.segments:
         pair, row = bucket.pairs(segment), segment[6] & np.uint16(FLUSH_ROWS - 1)
@@ -388,13 +402,15 @@ def _bucket_scores(row: dict, buckets: int, customers: np.ndarray, seated: np.nd
         at = np.minimum(np.searchsorted(bucket.keys, pair), max(0, len(bucket.keys) - 1))
         met = bucket.keys[at] == pair if len(bucket.keys) else np.zeros(len(pair), bool)
         chance = np.zeros(len(pair))
-        for sample in range(len(parents)):
-            chance += rest[sample, context] * parents[sample, word]
-            chance[met] += seats[sample, at[met]] / (customers[context[met]] + CONTEXT[1])
+        for share, parent, seat in zip(rest, parents, seats):
+            chance += share[context] * parent[word]
+            chance[met] += seat[at[met]] / (customers[context[met]] + CONTEXT[1])
         seen = bucket.seen[word]
-        values = (seen > 0, np.log10(seen + 1.0), np.log10(np.maximum(chance / len(parents), 1e-300)))
-        sums = np.stack([np.bincount(row, v, FLUSH_ROWS) for v in values])
         rows = np.flatnonzero(np.bincount(row, minlength=FLUSH_ROWS))
-        out.append((segment[0], segment[1], rows.astype(np.uint16).tobytes(), sums[:, rows].astype(np.float32).tobytes()))
+        sums = np.zeros(len(rows), _SUMS)
+        values = {"known": seen > 0, "base": np.log10(seen + 1.0), "score": np.log10(np.maximum(chance / len(parents), 1e-300))}
+        for name, value in values.items():
+            sums[name] = np.bincount(row, value, FLUSH_ROWS)[rows]
+        out.append((segment[0], segment[1], rows.astype(np.uint16).tobytes(), sums.tobytes()))
     kinds = [pa.string(), *[pa.binary()] * 3]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["flush", "keys", "row", "sums"])
