@@ -42,6 +42,14 @@ def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(value)
 
 
+def _leads_run(seeds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each seed differs from the one before it, or starts a text."""
+    leads = starts.copy()
+    leads[:1] = True
+    leads[1:] |= seeds[1:] != seeds[:-1]
+    return leads
+
+
 class SeedIndex:
     """Seeds of a block of test passages, and the passages' words for verification."""
 
@@ -57,22 +65,31 @@ class SeedIndex:
             order = np.argsort(seeds, kind="stable")
             present = np.zeros(1 << _FILTER_BITS, bool)
             present[seeds >> np.uint64(64 - _FILTER_BITS)] = True
-            self.seeds.append((mask, present, seeds[order], item[order], place[order]))
+            leading = order[_leads_run(seeds, place == 0)[order]]
+            self.seeds.append((mask, present, *((seeds[o], item[o], place[o]) for o in (order, leading))))
 
     def alignments(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Distinct (row, item, shift) of all seed hits; the item's word i lies at the
-        row's word i + shift."""
+        row's word i + shift.
+
+        Where one seed fills a run of places in both texts, the shifts between its first
+        place in one and all in the other are all that there are. So repeated words cost
+        the sum of their numbers, not the product.
+        """
         found = [np.zeros((0, 3), np.int64)]
-        for mask, present, seeds, item, place in self.seeds:
+        for mask, present, every, leading in self.seeds:
             hashes = _seed_hashes(words, mask)
             at = np.flatnonzero(present[hashes >> np.uint64(64 - _FILTER_BITS)])
             row = np.searchsorted(rows, at, side="right") - 1
             at, row = (x[at + len(mask) <= rows[row + 1]] for x in (at, row))
-            low = np.searchsorted(seeds, hashes[at], side="left")
-            count = np.searchsorted(seeds, hashes[at], side="right") - low
-            hit = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-            shift = np.repeat(at - rows[row], count) - place[hit]
-            found.append(np.unique(np.column_stack([np.repeat(row, count), item[hit], shift]), axis=0))
+            leads = _leads_run(hashes, np.isin(np.arange(len(hashes)), rows))[at]
+            for chosen, (seeds, item, place) in ((leads, every), (~leads, leading)):
+                start, its_row = at[chosen], row[chosen]
+                low = np.searchsorted(seeds, hashes[start], side="left")
+                count = np.searchsorted(seeds, hashes[start], side="right") - low
+                hit = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+                shift = np.repeat(start - rows[its_row], count) - place[hit]
+                found.append(np.unique(np.column_stack([np.repeat(its_row, count), item[hit], shift]), axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
     def overlaps(self, words: np.ndarray, rows: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:

@@ -114,7 +114,7 @@ class LanguageModel:
             windows, row = text_windows(data, offsets)
             sums = self.probabilities(windows)
             pooled = np.stack([np.bincount(row, s, len(offsets) - 1) for s in sums])
-            pooled /= np.maximum(1, np.diff(offsets))
+            pooled = pooled / np.maximum(1, np.diff(offsets))
             raw = data.tobytes()
             lettered = np.array([has_letter(raw[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], bool)
             names.append(labels[np.where(lettered, pooled.argmax(0), len(self.labels))])

@@ -225,12 +225,18 @@ def _sharing_blocks(docs: DataFrame, text: str, width: int, similarity: Similari
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[np.ndarray, np.ndarray]] = []
+        met = np.zeros(0, np.int64)
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 grams, edges = text_sets(data, offsets, width)
                 names, sums = set_names(grams, edges)
                 keys, rows = block_keys(grams, edges, sums, similarity)
-                kept.append((keys, names[rows]))
+                # Copies have the same keys; a task sends them once for each set.
+                new = np.zeros(len(names), bool)
+                new[np.unique(names, return_index=True)[1]] = True
+                new &= ~np.isin(names, met)
+                met = np.concatenate([met, names[new]])
+                kept.append((keys[new[rows]], names[rows][new[rows]]))
                 if sum(len(k) for k, _ in kept) > BUCKET_KEYS // 2:
                     yield pack(*map(np.concatenate, zip(*kept)))
                     kept = []
