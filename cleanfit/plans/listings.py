@@ -181,10 +181,17 @@ def stored_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_for(spark, data_dir).read(WIDE_TABLE, S.WIDE_LISTINGS)
 
 
+def clean_and_load(store: TableStore, wide: DataFrame) -> DataFrame:
+    """Live cleaning into the stored clean table; nothing stays cached."""
+    steps = clean_steps(wide, LIVE)
+    stored = load_clean_listings(store, steps.result)
+    steps.priced.unpersist()
+    return stored
+
+
 def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table, after ingest and live cleaning."""
-    wide = stored_wide(spark, data_dir)
-    return load_clean_listings(store_for(spark, data_dir), clean(wide, LIVE))
+    return clean_and_load(store_for(spark, data_dir), stored_wide(spark, data_dir))
 
 
 # ---------------------------------------------------------------- jobs

@@ -110,6 +110,17 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def remove_old(self, name: str, keep: int = 1) -> list[str]:
+        """Delete all but the newest ``keep`` complete versions of a table and return their
+        paths. Call it when no job reads them any more; unfinished writes are left alone."""
+        if keep < 1:
+            raise ValueError("the current version has to stay")
+        old = [f"{self.table_path(name)}/v{v:06d}" for v in self._versions(name)[:-keep]]
+        for path in old:
+            fs, p = _fs(self.spark, path)
+            fs.delete(p, True)
+        return old
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, matching columns by name, to the current version."""
         path = self.current_path(name)

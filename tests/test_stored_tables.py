@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cleanfit.plans import catalog, changes, churn_table, history, listings
 from cleanfit.sources import schemas as S
 from cleanfit.sources.catalog import read_table, register_parquet, replace_table
+from cleanfit.sources.snapshot import write_csv_snapshot
 from cleanfit.sources.tables import TableStore
 
 
@@ -91,3 +92,21 @@ def test_cleaning_customers_again_changes_nothing(spark, data_root, which):
     assert clean.join(quarantine, "id", "left_semi").count() == 0
     both, rest = churn_table.clean_users(clean.unionByName(quarantine))
     assert same(both, clean) and same(rest, quarantine)
+
+
+def test_old_versions_go_and_the_current_one_stays(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    for n in (1, 2, 3):
+        store.replace("numbers", spark.range(n))
+    assert len(store.remove_old("numbers")) == 2 and store.read("numbers").count() == 3
+    assert store.remove_old("numbers") == []
+    with pytest.raises(ValueError):
+        store.remove_old("numbers", 0)
+
+
+def test_snapshot_parts_are_joined_in_order(spark, scratch_dir):
+    rows = spark.range(50_000).select((50_000 - F.col("id")).alias("id"), F.concat(F.lit("a,"), "id").alias("x"), F.lit(None).cast("int").alias("y"))
+    path = write_csv_snapshot(rows.repartition(7), f"{scratch_dir}/rows.csv", "id")
+    with open(path) as file:
+        lines = file.read().split("\n")
+    assert lines[:2] == ["x,y", '"a,49999",'] and lines[-2:] == ['"a,0",', ""] and len(lines) == 50_002
