@@ -29,7 +29,7 @@ from cleanfit.llm.words import hashed_words, mix, shingle_hashes, text_slices
 GROUPS = 256
 LEAF = 16
 #: Keys of blocks sorted together, and sets compared together, in one task.
-BUCKET_KEYS = 2_000_000
+BUCKET_KEYS = 1_000_000
 TILE_SETS = 1024
 _SET_BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
