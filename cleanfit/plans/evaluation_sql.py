@@ -87,3 +87,14 @@ h AS (
 SELECT r.run_id, coalesce(h.n, 0) AS n, threshold, f1, prec AS precision, rec AS recall,
        CASE WHEN marked IS NULL THEN NULL WHEN marked > 0 THEN 2 * tp / marked ELSE 0 END AS f1_at_half
 FROM (SELECT DISTINCT run_id FROM d) r LEFT JOIN best USING (run_id) LEFT JOIN h USING (run_id)"""
+
+PRICE_RESIDUALS_BY_SEGMENT = """
+WITH p AS (SELECT DISTINCT * FROM price_predictions),
+r AS (
+    SELECT run_id, f.rooms, CASE WHEN isnan(predicted) THEN NULL ELSE p.price - predicted END AS residual
+    FROM p LEFT JOIN flats f ON f.id = p.flat_id
+)
+SELECT run_id, rooms, count(residual) AS n, count(*) - count(residual) AS n_skipped,
+    quantile_cont(residual, 0.25) AS q1, quantile_cont(residual, 0.5) AS median, quantile_cont(residual, 0.75) AS q3
+FROM r GROUP BY run_id, rooms
+"""

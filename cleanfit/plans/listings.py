@@ -7,6 +7,7 @@ and keep their stored tables under ``cleanfit.session.dataset_root``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -61,8 +62,9 @@ RECIPES = (LIVE, DORMANT, NOTEBOOK_A, NOTEBOOK_B)
 # ---------------------------------------------------------------- library
 
 
-def wide_listings(flats: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Inner join of listings to their buildings, renamed to the wide table.
+def wide_listings(flats: DataFrame, buildings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Inner join of listings to their buildings, renamed to the wide table; `also` names
+    further listing columns to keep.
 
     A NULL or unknown building_id drops the listing. Spark picks a broadcast join
     when the building table's size allows, else a sort-merge join whose skewed
@@ -73,7 +75,8 @@ def wide_listings(flats: DataFrame, buildings: DataFrame) -> DataFrame:
     joined = f.join(b, F.col("f.building_id") == F.col("b.id"), "inner")
     cols = [F.col(f"f.{src}").alias(dst) for src, dst in S.LISTING_RENAMES]
     cols += [F.col(f"b.{src}").alias(dst) for src, dst in S.BUILDING_RENAMES]
-    return nan_to_null(joined.select(*cols)).select(*S.WIDE_LISTINGS.fieldNames())
+    cols += [F.col(f"f.{c}") for c in also]
+    return nan_to_null(joined.select(*cols)).select(*S.WIDE_LISTINGS.fieldNames(), *also)
 
 
 @dataclass
@@ -341,7 +344,11 @@ def check_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejects(wide: DataFrame, recipe: Recipe = LIVE) -> DataFrame:
     """Every wide row the recipe removes, with the first step that removed it."""
-    steps = clean_steps(wide, recipe)
+    return rejected(wide, clean_steps(wide, recipe), recipe)
+
+
+def rejected(wide: DataFrame, steps: CleaningSteps, recipe: Recipe) -> DataFrame:
+    """Every wide row that the steps taken removed, with the first one that did."""
     priced = F.coalesce(C.bounds_condition(PRICE, recipe.price_low, recipe.price_high), F.lit(False))
     inside = F.coalesce(C.fences_condition(steps.fences), F.lit(False))
 
