@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 
 from cleanfit.llm.words import hashed_words, mix, text_slices, word_spans
 
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
 #: Usual notices of each licence family, by SPDX identifier.
 NOTICES = {
     "MIT": (
@@ -52,6 +58,8 @@ NOTICES = {
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -93,6 +101,16 @@ NOTICES = {
         "Licensed under CC BY 3.0.",
         "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
     ),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.",
+        _BSD_CONDITIONS,
+    ),
+    "Apache-1.1": (
+        "Licensed under the Apache License, Version 1.1.",
+        "The Apache Software License, Version 1.1.",
+        f"{_BSD_CONDITIONS} 3. The end-user documentation included with the redistribution, if any, must include the following "
+        "acknowledgment: This product includes software developed by the Apache Software Foundation.",
+    ),
     "CC-BY-NC-SA-4.0": (
         "Licensed under CC BY-NC-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
