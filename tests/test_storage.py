@@ -26,7 +26,7 @@ def test_later_session_resumes_stream_without_reading_again(spark, sf001):
     first = S.change_feed_dedup(spark, sf001).count()
     spark.sparkContext.setCheckpointDir(spark.sparkContext.getCheckpointDir().rpartition("/")[0])
     paths = S.StreamPaths(listings.store_for(spark, sf001), "change_feed_dedup")
-    query = S.dedup_to_files(S._feed(spark, sf001), paths)
+    query = S.dedup_to_files(S.read_feed(spark, sf001), paths)
     S.run_to_end(query)
     assert sum(p["numInputRows"] for p in query.recentProgress) == 0
     assert S.change_feed_dedup(spark, sf001).count() == first
