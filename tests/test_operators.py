@@ -13,7 +13,7 @@ from cleanfit.operators import features as FT
 from cleanfit.operators.metrics import classification_metrics, regression_metrics
 from cleanfit.operators.ordering import dense_rank_by, ordered_prefix
 from cleanfit.operators.profiling import feature_roles, histogram
-from cleanfit.operators.quantiles import approx_quantiles, exact_quantiles
+from cleanfit.operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 from cleanfit.operators.splits import assign_kfold, assign_stratified_folds, holdout_quotas, stratified_holdout
 from cleanfit.plans.changes import upsert_by_key
 
@@ -256,3 +256,19 @@ def test_ordered_prefix_with_many_ranges_uses_the_bucketed_path(spark):
             expected[k] = (i, total)
             total += y
     assert all((r.n_before, r.ys) == expected[r.k] for r in out)
+
+
+@pytest.mark.parametrize("guide_rows", [40, 10**6])
+def test_column_quantiles_are_exact_whatever_guides_them(spark, guide_rows):
+    rows = spark.range(3000).select(
+        (F.xxhash64("id") % 100_000).alias("wide"),
+        F.when(F.col("id") % 3 > 0, F.lit(5)).otherwise(F.col("id")).alias("repeated"),
+        F.when(F.col("id") % 500 == 0, F.col("id") / 7).alias("rare"),
+        F.lit(None).cast("double").alias("missing"),
+    )
+    found = {r.column_name: r for r in column_quantiles(rows, rows.columns, [0.25, 0.75], ["q1", "q3"], guide_rows=guide_rows).collect()}
+    values = rows.toPandas().astype(float)
+    for name in ("wide", "repeated", "rare"):
+        assert found[name].n == values[name].count()
+        assert (found[name].q1, found[name].q3) == pytest.approx(tuple(values[name].quantile([0.25, 0.75])), rel=1e-12)
+    assert tuple(found["missing"])[1:] == (0, None, None)
