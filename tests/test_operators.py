@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cleanfit.operators import cleaning as C
 from cleanfit.operators import features as FT
 from cleanfit.operators.metrics import classification_metrics, regression_metrics
-from cleanfit.operators.ordering import dense_rank_by, ordered_prefix
+from cleanfit.operators.ordering import dense_rank_by, ordered_prefix, range_splits
 from cleanfit.operators.profiling import feature_roles, histogram
 from cleanfit.operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 from cleanfit.operators.splits import assign_kfold, assign_stratified_folds, holdout_quotas, stratified_holdout
@@ -272,3 +272,8 @@ def test_column_quantiles_are_exact_whatever_guides_them(spark, guide_rows):
         assert found[name].n == values[name].count()
         assert (found[name].q1, found[name].q3) == pytest.approx(tuple(values[name].quantile([0.25, 0.75])), rel=1e-12)
     assert tuple(found["missing"])[1:] == (0, None, None)
+
+
+def test_numbering_rows_cuts_ranges_that_a_task_can_hold(spark):
+    splits = range_splits(spark.range(10_000), "id", 20_000_000, 2_000_000, spread=True)
+    assert len(splits) == 99
