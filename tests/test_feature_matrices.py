@@ -119,3 +119,20 @@ def test_notebook_a_features(spark, sf001):
         te = _ordered_te(rows, "flat_id", c, "price", prior)
         assert all(got[(i, c)][0] == pos and math.isclose(got[(i, c)][1], te[i], rel_tol=1e-9) for i in rows["flat_id"])
     assert len({f for _, f in got}) == len(names) + len(cats) + len(nums)
+
+
+def test_ordered_encodings_as_columns(spark, monkeypatch):
+    """The same values as one row per column gives, over several ranges, with one shuffle of the rows."""
+    from cleanfit.operators import features as FT
+
+    monkeypatch.setattr(FT, "MIN_ROWS_PER_RANGE", 50)
+    rows = [(i * 7 % 1009, None if i % 11 == 0 else i % 5, i % 3, i * i % 97) for i in range(1, 1009)]
+    df = spark.createDataFrame(rows, "id long, a int, b int, price long")
+    wide = FT.with_ordered_encodings(df, "id", ["a", "b"], "price")
+    found = {(r["id"], c): r[f"te__{c}"] for r in wide.collect() for c in ("a", "b")}
+    expected = {(r["id"], r["feature"]): r["value"] for r in FT.ordered_target_encoding(df, "id", ["a", "b"], "price").collect()}
+    assert found == expected and wide.columns == ["id", "a", "b", "price", "te__a", "te__b"]
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+    physical = wide._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert physical.count("Exchange hashpartitioning") == 1
