@@ -12,7 +12,7 @@ from cleanfit.operators import cleaning as C
 from cleanfit.operators import features as FT
 from cleanfit.operators.metrics import classification_metrics, regression_metrics
 from cleanfit.operators.ordering import dense_rank_by, ordered_prefix, range_splits
-from cleanfit.operators.profiling import feature_roles, histogram
+from cleanfit.operators.profiling import feature_roles, histogram, two_valued
 from cleanfit.operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 from cleanfit.operators.splits import assign_kfold, assign_stratified_folds, holdout_quotas, stratified_holdout
 from cleanfit.plans.changes import upsert_by_key
@@ -277,3 +277,10 @@ def test_column_quantiles_are_exact_whatever_guides_them(spark, guide_rows):
 def test_numbering_rows_cuts_ranges_that_a_task_can_hold(spark):
     splits = range_splits(spark.range(10_000), "id", 20_000_000, 2_000_000, spread=True)
     assert len(splits) == 99
+
+
+def test_two_valued_columns_are_those_with_two_distinct_values(spark):
+    rows = [(1, 5, None, 0, -1), (2, 5, None, 7, None), (1, None, None, 3, 9), (None, 5, None, 7, 9)]
+    df = spark.createDataFrame(rows, "two int, one int, none int, three bigint, nulls int")
+    assert two_valued(df, df.columns) == {"two", "nulls"}
+    assert two_valued(df.where("false"), df.columns) == two_valued(df, []) == set()
